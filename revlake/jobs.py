@@ -325,3 +325,67 @@ def approx_distinct_reviewers(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def approx_review_length_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
     return analytics.approx_review_length_quantiles(_silver(spark, data_dir))
+
+
+# -- runs that write tables -------------------------------------------------------
+
+
+def _run_lakehouse(spark: SparkSession, data_dir: str) -> tuple[str, DataFrame]:
+    from revlake.plans.lakehouse import run_lakehouse
+    from revlake.storage import fresh_dir
+
+    root = fresh_dir(spark, "lakehouse")
+    counts = run_lakehouse(spark, table_path(data_dir, FEED_TABLE), root, REPLAY_RUN, lexicon(spark, data_dir))
+    return root, counts
+
+
+def lakehouse_run(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Run the whole job into a fresh folder; one row per written table with its row count."""
+    return _run_lakehouse(spark, data_dir)[1]
+
+
+def layer_row_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Row counts of bronze, silver and quarantine, read back from a finished run."""
+    from revlake.plans.lakehouse import layer_row_counts as counts
+
+    root, _ = _run_lakehouse(spark, data_dir)
+    return counts(spark, root)
+
+
+def rescore_silver_sentiment(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Re-score the stored silver of a run with the lexicon table and rebuild gold."""
+    from revlake.plans.lakehouse import rescore_silver
+
+    root, _ = _run_lakehouse(spark, data_dir)
+    return rescore_silver(spark, root, REPLAY_RUN, lexicon(spark, data_dir))
+
+
+def incremental_feed_load(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Load the feed one landing month at a time into a fresh store; the final silver."""
+    from revlake.plans.incremental import load_incremental
+    from revlake.storage import fresh_dir
+
+    store = load_incremental(spark, review_feed(spark, data_dir), fresh_dir(spark, "incremental"), lexicon(spark, data_dir), REPLAY_RUN)
+    return store.silver()
+
+
+# Rows landed before this instant form the existing silver; later rows are the batch merged into it.
+MERGE_CUTOFF = "2024-07-01 00:00:00"
+
+
+def silver_merge_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Merge the rows landed from mid-2024 on into silver built from the earlier rows."""
+    from revlake.plans.incremental import merge_batch
+    from revlake.storage import fresh_dir
+
+    feed = review_feed(spark, data_dir)
+    before = feed.filter(F.col("landed_at") < F.lit(_utc(MERGE_CUTOFF)))
+    after = feed.filter(F.col("landed_at") >= F.lit(_utc(MERGE_CUTOFF)))
+    store = merge_batch(spark, before, after, fresh_dir(spark, "merge"), lexicon(spark, data_dir), REPLAY_RUN)
+    return store.silver()
+
+
+def _utc(text: str):
+    import datetime as dt
+
+    return dt.datetime.fromisoformat(text).replace(tzinfo=dt.timezone.utc)

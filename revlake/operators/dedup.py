@@ -45,10 +45,12 @@ def with_row_ref(df: DataFrame, from_files: bool = True) -> DataFrame:
         return df
     if from_files:
         try:
-            return df.withColumn(ROW_REF, F.struct(F.col("_metadata.file_path").alias("f"), F.col("_metadata.row_index").alias("i")))
+            return df.withColumn(
+                ROW_REF, F.struct((-F.col("_metadata.row_index")).alias("i"), F.col("_metadata.file_path").alias("f"))
+            )
         except Exception:
             pass
-    return df.withColumn(ROW_REF, F.struct(F.lit("").alias("f"), F.monotonically_increasing_id().alias("i")))
+    return df.withColumn(ROW_REF, F.struct((-F.monotonically_increasing_id()).alias("i"), F.lit("").alias("f")))
 
 
 def _rank_struct(rank_cols: Sequence[str], extra: Sequence[str] = ()) -> Column:

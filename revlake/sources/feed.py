@@ -56,10 +56,24 @@ _INTEGER_SCHEMAS = ("TINYINT", "SMALLINT", "INT", "BIGINT")
 _BLANK = "^[ \\t\\n\\x0B\\f\\r]*$"
 
 
-def read_review_feed(spark: SparkSession, path: str) -> DataFrame:
-    """A parsed feed table (Parquet) with a stable per-row reference for tie-breaking."""
+def read_review_feed(spark: SparkSession, path: str, landed_col: str = "landed_at") -> DataFrame:
+    """A parsed feed table (Parquet) with a stable per-row reference for tie-breaking.
+
+    The reference orders copies by landing: among copies tied on every ranking
+    column, the one that landed first (then the earlier row of its file) ranks
+    first, so a later identical re-send never displaces a kept copy.
+    """
     df = spark.read.parquet(path)
-    return df.withColumn(ROW_REF, F.struct(F.col("_metadata.file_path").alias("f"), F.col("_metadata.row_index").alias("i")))
+    return df.withColumn(ROW_REF, landing_order_ref(F.col(landed_col), F.col("_metadata.file_path"), F.col("_metadata.row_index")))
+
+
+def landing_order_ref(landed_at: Column, file_path: Column, row_index: Column) -> Column:
+    """A struct whose maximum is the earliest landed row: negated landing time, negated row index, then the file."""
+    return F.struct(
+        (-F.unix_micros(landed_at)).alias("l"),
+        (-row_index).alias("i"),
+        file_path.alias("f"),
+    )
 
 
 def read_json_feed(spark: SparkSession, path: str, schema: T.StructType = FEED_SCHEMA) -> DataFrame:
