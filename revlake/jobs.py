@@ -361,11 +361,11 @@ def rescore_silver_sentiment(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def incremental_feed_load(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Load the feed one landing month at a time into a fresh store; the final silver."""
+    """Load the feed one landing quarter at a time into a fresh store; the final silver."""
     from revlake.plans.incremental import load_incremental
     from revlake.storage import fresh_dir
 
-    store = load_incremental(spark, review_feed(spark, data_dir), fresh_dir(spark, "incremental"), lexicon(spark, data_dir), REPLAY_RUN)
+    store = load_incremental(spark, review_feed(spark, data_dir), fresh_dir(spark, "incremental"), lexicon(spark, data_dir), REPLAY_RUN, unit="quarter")
     return store.silver()
 
 

@@ -140,6 +140,9 @@ def prepare_commit(
         candidates = new.unionByName(old)
 
     classified = stamp_lineage(classify(candidates, lexicon, settings, themes), settings)
+    # Classify once: the partition rewrite and the displaced rows both read the staged result.
+    _to_state(classified).write.mode("overwrite").parquet(store.staging(commit, "classified"))
+    classified = spark.read.parquet(store.staging(commit, "classified"))
     winners = _to_state(classified.filter(F.col("rejection_reason").isNull() | (F.col("rejection_reason") != DUPLICATE)))
     losers = _to_state(classified.filter(F.col("rejection_reason") == DUPLICATE))
 
