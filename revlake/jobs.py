@@ -389,3 +389,30 @@ def _utc(text: str):
     import datetime as dt
 
     return dt.datetime.fromisoformat(text).replace(tzinfo=dt.timezone.utc)
+
+
+# -- text similarity and learned sentiment ----------------------------------------------
+
+
+def near_duplicate_reviews(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Pairs of same-product silver reviews with shingle Jaccard similarity of at least 0.8."""
+    from revlake.operators.near_duplicates import near_duplicate_pairs
+
+    return near_duplicate_pairs(_silver(spark, data_dir))
+
+
+# Held-out reviews: those whose id begins with this character.
+HOLDOUT_PREFIX = "f"
+
+
+def rating_trained_sentiment(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Train a text model on star ratings, save it, and label the held-out silver reviews."""
+    from revlake.operators import rating_model
+    from revlake.storage import fresh_dir
+
+    silver = _silver(spark, data_dir).select("review_id", "review_text", rating_model.star_label(F.col("star_rating")).alias("star_label"))
+    held_out = F.col("review_id").startswith(HOLDOUT_PREFIX)
+    model = rating_model.train(silver.filter(~held_out))
+    rating_model.save(model, fresh_dir(spark, "rating-model"))
+    scored = rating_model.predict(model, silver.filter(held_out))
+    return scored.select("review_id", "star_label", "predicted_label")
