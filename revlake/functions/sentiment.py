@@ -89,37 +89,44 @@ def tokens(text: Column) -> Column:
     return F.regexp_extract_all(F.lower(F.coalesce(text, F.lit(""))), F.lit(TOKEN_PATTERN), F.lit(0))
 
 
+def _member(tok: Column, terms) -> Column:
+    """Set membership; Spark plans a literal list of this size as a hash-set lookup."""
+    return tok.isin(*sorted(terms)) if terms else F.lit(False)
+
+
 def hit_summary(text: Column, lexicon: Lexicon) -> Column:
     """Struct ``(hit_sum, hits)``: summed hit values (1e-4 units) and the number of hits.
 
-    One left fold over the tokens carries the two previous tokens, so each
-    token is looked at once and the text is tokenized once.
+    One left fold over the tokens carries what the next token needs from the
+    two before it (the intensifier factor of the previous token and whether
+    each of the two was a negator), so each token is looked at once.  Set
+    membership is a hash lookup; the value maps are consulted only for
+    lexicon terms.
     """
     words = _map_literal(lexicon.words)
     intens = _map_literal(lexicon.intensifiers)
-    negs = _map_literal({t: 1 for t in lexicon.negators})
-    null_token = F.lit(None).cast("string")
+    no_factor = F.lit(None).cast("int")
     init = F.struct(
-        null_token.alias("p1"),
-        null_token.alias("p2"),
+        no_factor.alias("f1"),
+        F.lit(False).alias("n1"),
+        F.lit(False).alias("n2"),
         F.lit(0).cast("long").alias("hit_sum"),
         F.lit(0).cast("long").alias("hits"),
     )
 
     def step(acc, tok):
-        prev1, prev2 = acc["p1"], acc["p2"]
-        polarity = F.try_element_at(words, tok)
-        factor = F.try_element_at(intens, prev1)
-        negated = F.when(factor.isNotNull(), F.try_element_at(negs, prev2).isNotNull()).otherwise(
-            F.try_element_at(negs, prev1).isNotNull()
-        )
+        polarity = F.when(_member(tok, lexicon.words), F.try_element_at(words, tok))
+        factor_here = F.when(_member(tok, lexicon.intensifiers), F.try_element_at(intens, tok))
+        factor = acc["f1"]
+        negated = F.when(factor.isNotNull(), acc["n2"]).otherwise(acc["n1"])
         raw = polarity.cast("long") * F.coalesce(factor.cast("long") * 10, F.lit(100).cast("long"))
         signed = F.when(negated, -(raw / 2).cast("long")).otherwise(raw)
         clamped = F.least(F.greatest(signed, F.lit(-HIT_UNIT).cast("long")), F.lit(HIT_UNIT).cast("long"))
         is_hit = polarity.isNotNull()
         return F.struct(
-            tok.alias("p1"),
-            prev1.alias("p2"),
+            factor_here.alias("f1"),
+            _member(tok, lexicon.negators).alias("n1"),
+            acc["n1"].alias("n2"),
             (acc["hit_sum"] + F.when(is_hit, clamped).otherwise(F.lit(0).cast("long"))).alias("hit_sum"),
             (acc["hits"] + F.when(is_hit, F.lit(1).cast("long")).otherwise(F.lit(0).cast("long"))).alias("hits"),
         )
@@ -156,15 +163,21 @@ def label_from_score(score: Column) -> Column:
     )
 
 
-def with_hit_summary(df: DataFrame, lexicon: Lexicon, text_col: str = "review_text", out: str = "__sentiment_hits") -> DataFrame:
-    """Add the ``(hit_sum, hits)`` struct as column ``out``, computed exactly once per row.
+def with_hit_summary(
+    df: DataFrame, lexicon: Lexicon, text_col: str = "review_text", out: str = "__sentiment_hits", barrier: bool = False
+) -> DataFrame:
+    """Add the ``(hit_sum, hits)`` struct as column ``out``.
 
-    The fold is evaluated inside a one-row generator.  Filters above cannot be
-    pushed through a generator's output, and projections do not merge across
-    it, so the optimizer never copies the fold into later filters or columns.
+    With ``barrier`` the fold runs inside a one-row generator: filters above
+    cannot be pushed through a generator's output and projections do not merge
+    across it, so the optimizer never copies the fold into a later filter.
+    Without it the column is a plain projection, which is cheaper when nothing
+    above filters on the result before a join or aggregation.
     """
     summary = hit_summary(F.col(text_col), lexicon)
-    return df.select("*", F.inline(F.array(F.struct(summary.alias(out)))))
+    if barrier:
+        return df.select("*", F.inline(F.array(F.struct(summary.alias(out)))))
+    return df.withColumn(out, summary)
 
 
 def with_sentiment(
@@ -174,13 +187,21 @@ def with_sentiment(
     when: Column | None = None,
     score_col: str = "sentiment_score",
     label_col: str = "sentiment_label",
+    hits_col: str | None = None,
+    barrier: bool = False,
 ) -> DataFrame:
-    """Add score and label columns; rows failing ``when`` get NULLs."""
+    """Add score and label columns; rows failing ``when`` get NULLs.
+
+    ``hits_col`` names an existing hit-summary column to label from, so the
+    fold can be computed earlier in the plan (below a join, for instance).
+    """
     tmp = "__sentiment_hits"
-    hits = with_hit_summary(df, lexicon, text_col, tmp)
-    summary = F.col(tmp) if when is None else F.when(when, F.col(tmp))
+    if hits_col is None:
+        df = with_hit_summary(df, lexicon, text_col, tmp, barrier)
+        hits_col = tmp
+    summary = F.col(hits_col) if when is None else F.when(when, F.col(hits_col))
     return (
-        hits.withColumn(tmp, summary)
+        df.withColumn(tmp, summary)
         .withColumn(score_col, F.when(F.col(tmp).isNotNull(), score_from_summary(F.col(f"{tmp}.hit_sum"), F.col(f"{tmp}.hits"))))
         .withColumn(label_col, label_from_summary(F.col(f"{tmp}.hit_sum"), F.col(f"{tmp}.hits")))
         .drop(tmp)

@@ -36,7 +36,7 @@ def review_feed(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def feed_lines(spark: SparkSession, data_dir: str) -> DataFrame:
-    return spark.read.parquet(table_path(data_dir, LINES_TABLE))
+    return feed_source.spread(spark.read.parquet(table_path(data_dir, LINES_TABLE)))
 
 
 def lexicon(spark: SparkSession, data_dir: str) -> Lexicon:
@@ -126,7 +126,8 @@ def missing_critical_fields(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def _scored_base(spark, data_dir) -> DataFrame:
     base = rules.base_set(_latest(spark, data_dir))
-    return with_sentiment(base, lexicon(spark, data_dir))
+    # The rule filters that follow would otherwise copy the scoring fold into the filter.
+    return with_sentiment(base, lexicon(spark, data_dir), barrier=True)
 
 
 def accepted_values_violations(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -19,7 +19,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from revlake.functions.sentiment import LABELS, Lexicon, with_sentiment
+from revlake.functions.sentiment import LABELS, Lexicon, with_hit_summary, with_sentiment
 from revlake.functions.themes import DEFAULT_THEMES, keyword_theme
 from revlake.operators.dedup import RANK_COLUMNS, mark_latest
 from revlake.settings import RunSettings
@@ -143,10 +143,16 @@ def classify(
     (NULL when accepted).
     """
     rules = default_rules() if rules is None else rules
-    marked = mark_latest(conformed, "review_id", rank_cols)
+    # The fold runs below the latest-copy join, once per row: filters on the
+    # outcome above the join cannot be pushed into it.
+    hits = "__hits"
+    scored = with_hit_summary(conformed, lexicon, out=hits)
+    marked = mark_latest(scored, "review_id", rank_cols)
     enrich = F.col("is_latest") & ~has_missing_fields()
-    enriched = with_sentiment(marked, lexicon, when=enrich).withColumn(
-        "keyword_theme", F.when(enrich, keyword_theme(F.col("review_text"), themes))
+    enriched = (
+        with_sentiment(marked, lexicon, when=enrich, hits_col=hits)
+        .withColumn("keyword_theme", F.when(enrich, keyword_theme(F.col("review_text"), themes)))
+        .drop(hits)
     )
     reason = F.when(~F.col("is_latest"), F.lit(DUPLICATE))
     for rule in rules:

@@ -71,8 +71,8 @@ def read_bronze(spark: SparkSession, path: str) -> DataFrame:
     """Bronze rows with the landing-order reference used to break full ties between copies."""
     df = spark.read.parquet(path)
     landed = F.col("landed_at") if "landed_at" in df.columns else F.lit(None).cast("timestamp")
-    return df.withColumn(
-        ROW_REF, feed_source.landing_order_ref(landed, F.col("_metadata.file_path"), F.col("_metadata.row_index"))
+    return feed_source.spread(
+        df.withColumn(ROW_REF, feed_source.landing_order_ref(landed, F.col("_metadata.file_path"), F.col("_metadata.row_index")))
     )
 
 

@@ -64,7 +64,21 @@ def read_review_feed(spark: SparkSession, path: str, landed_col: str = "landed_a
     first, so a later identical re-send never displaces a kept copy.
     """
     df = spark.read.parquet(path)
-    return df.withColumn(ROW_REF, landing_order_ref(F.col(landed_col), F.col("_metadata.file_path"), F.col("_metadata.row_index")))
+    df = df.withColumn(ROW_REF, landing_order_ref(F.col(landed_col), F.col("_metadata.file_path"), F.col("_metadata.row_index")))
+    return spread(df)
+
+
+def spread(df: DataFrame, partitions: int | None = None) -> DataFrame:
+    """Spread rows over at least ``partitions`` tasks (default: the cluster's parallelism).
+
+    A large feed scans as many splits and is left alone; a feed stored in a few
+    large row groups would otherwise run all its text work in a few tasks.  The
+    round-robin repartition is deterministic under task retries.
+    """
+    target = partitions or df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() >= target:
+        return df
+    return df.repartition(target)
 
 
 def landing_order_ref(landed_at: Column, file_path: Column, row_index: Column) -> Column:
