@@ -2,8 +2,8 @@
 
 Means of integer columns and shares of counts are exact ratios of integers, so
 they are rounded from integers: half away from zero, to four decimals, with no
-floating-point error at the half.  Means of double columns use Spark's decimal
-rounding of the double mean.
+floating-point error at the half.  Means of double columns are summed as
+fixed-point integers, so they too are exact and independent of row order.
 """
 
 from __future__ import annotations
@@ -37,10 +37,17 @@ def exact_mean(col: Column | str, scale: int = SCALE) -> Column:
     return round_ratio(F.sum(c.cast("long")), F.count(c), scale)
 
 
+# Doubles are summed as integers in units of 1e-12, so the sum does not depend
+# on the order rows arrive in, and the rounded mean is the same on every run.
+FIXED_POINT_DIGITS = 12
+
+
 def double_mean(col: Column | str, scale: int = SCALE) -> Column:
-    """Mean of a double column rounded half away from zero to ``scale`` decimals."""
+    """Mean of a double column rounded half away from zero to ``scale`` decimals, independent of row order."""
     c = F.col(col) if isinstance(col, str) else col
-    return F.round(F.avg(c), scale)
+    units = F.round(c * F.lit(float(10**FIXED_POINT_DIGITS))).cast("decimal(38,0)")
+    den = F.count(c).cast("decimal(38,0)") * F.lit(10**FIXED_POINT_DIGITS).cast("decimal(38,0)")
+    return round_ratio(F.sum(units), den, scale)
 
 
 def share(matching: Column, total: Column, scale: int = SCALE) -> Column:

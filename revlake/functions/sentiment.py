@@ -131,8 +131,10 @@ def hit_summary(text: Column, lexicon: Lexicon) -> Column:
             (acc["hits"] + F.when(is_hit, F.lit(1).cast("long")).otherwise(F.lit(0).cast("long"))).alias("hits"),
         )
 
-    folded = F.aggregate(tokens(text), init, step)
-    return F.struct(folded["hit_sum"].alias("hit_sum"), folded["hits"].alias("hits"))
+    def finish(acc):
+        return F.struct(acc["hit_sum"].alias("hit_sum"), acc["hits"].alias("hits"))
+
+    return F.aggregate(tokens(text), init, step, finish)
 
 
 def score_from_summary(hit_sum: Column, hits: Column) -> Column:
