@@ -68,14 +68,39 @@ class Lexicon:
         """Read a ``(term, role, polarity, factor)`` table, refusing tables above ``max_terms`` rows."""
         small = table.select("term", "role", "polarity", "factor").limit(max_terms + 1).collect()
         if len(small) > max_terms:
-            raise ValueError(
-                f"lexicon has more than {max_terms} terms; score large lexicons with score_with_lexicon_table"
-            )
+            raise ValueError(f"lexicon has more than {max_terms} terms; load it with Lexicon.load to score by join")
         return cls.from_rows(small)
 
     def size(self) -> int:
         return len(self.words) + len(self.intensifiers) + len(self.negators)
 
+    @classmethod
+    def load(cls, table: DataFrame, max_terms: int = MAX_INLINE_TERMS) -> "Lexicon | LexiconTable":
+        """An inline lexicon when the table has at most ``max_terms`` rows, else a joined one."""
+        rows = table.select("term", "role", "polarity", "factor").limit(max_terms + 1).collect()
+        if len(rows) > max_terms:
+            return LexiconTable(table)
+        return cls.from_rows(rows)
+
+
+@dataclass(frozen=True)
+class LexiconTable:
+    """A lexicon too large to inline, scored by joining exploded tokens with it.
+
+    Spark picks the join strategy from the table's size: a lexicon under the
+    broadcast threshold is broadcast, a larger one is shuffled by term (hot
+    terms are split by adaptive skew handling).
+    """
+
+    table: DataFrame
+
+    def parts(self) -> tuple[DataFrame, DataFrame, DataFrame]:
+        t = self.table.select(F.lower(F.trim(F.col("term"))).alias("term"), "role", "polarity", "factor")
+        words = t.filter((F.col("role") == "word") & F.col("polarity").isNotNull()).select("term", F.col("polarity").cast("long").alias("polarity"))
+        intens = t.filter((F.col("role") == "intensifier") & F.col("factor").isNotNull()).select("term", F.col("factor").cast("long").alias("factor"))
+        negs = t.filter(F.col("role") == "negator").select("term").distinct()
+        return words, intens, negs
+
 
 def _map_literal(d: dict) -> Column:
     if not d:
@@ -137,6 +162,39 @@ def hit_summary(text: Column, lexicon: Lexicon) -> Column:
     return F.aggregate(tokens(text), init, step, finish)
 
 
+def hit_summary_by_join(df: DataFrame, lexicon: LexiconTable, key: str, text_col: str = "review_text", out: str = "__sentiment_hits") -> DataFrame:
+    """Add the ``(hit_sum, hits)`` struct by exploding tokens and joining them with a large lexicon.
+
+    ``key`` must identify rows uniquely; the per-row sums are joined back on it.
+    The arithmetic is the same as :func:`hit_summary`, so both paths agree exactly.
+    """
+    words, intens, negs = lexicon.parts()
+    toks = tokens(F.col(text_col))
+    null_tok = F.lit(None).cast("string")
+    shifted1 = F.concat(F.array(null_tok), toks)
+    shifted2 = F.concat(F.array(null_tok, null_tok), toks)
+    exploded = df.select(
+        F.col(key).alias("__k"), F.explode(F.arrays_zip(toks.alias("t"), shifted1.alias("p1"), shifted2.alias("p2"))).alias("z")
+    ).select("__k", F.col("z.t").alias("t"), F.col("z.p1").alias("p1"), F.col("z.p2").alias("p2"))
+    hits = exploded.filter(F.col("t").isNotNull()).join(words, F.col("t") == words["term"]).drop("term")
+    hits = hits.join(intens, F.col("p1") == intens["term"], "left").drop("term")
+    n1 = negs.select(F.col("term").alias("n1"))
+    n2 = negs.select(F.col("term").alias("n2"))
+    hits = hits.join(n1, F.col("p1") == F.col("n1"), "left").join(n2, F.col("p2") == F.col("n2"), "left")
+    factor = F.col("factor")
+    negated = F.when(factor.isNotNull(), F.col("n2").isNotNull()).otherwise(F.col("n1").isNotNull())
+    raw = F.col("polarity") * F.coalesce(factor * 10, F.lit(100).cast("long"))
+    signed = F.when(negated, -(raw / 2).cast("long")).otherwise(raw)
+    clamped = F.least(F.greatest(signed, F.lit(-HIT_UNIT).cast("long")), F.lit(HIT_UNIT).cast("long"))
+    sums = hits.groupBy("__k").agg(F.sum(clamped).alias("hit_sum"), F.count(F.lit(1)).alias("hits"))
+    joined = df.join(sums, df[key] == sums["__k"], "left").drop("__k")
+    summary = F.struct(
+        F.coalesce(F.col("hit_sum"), F.lit(0).cast("long")).alias("hit_sum"),
+        F.coalesce(F.col("hits"), F.lit(0).cast("long")).alias("hits"),
+    )
+    return joined.withColumn(out, summary).drop("hit_sum", "hits")
+
+
 def score_from_summary(hit_sum: Column, hits: Column) -> Column:
     """Mean hit value as a double; 0.0 with no hits."""
     return F.when(hits > 0, hit_sum.cast("double") / (hits.cast("double") * F.lit(float(HIT_UNIT)))).otherwise(
@@ -166,7 +224,12 @@ def label_from_score(score: Column) -> Column:
 
 
 def with_hit_summary(
-    df: DataFrame, lexicon: Lexicon, text_col: str = "review_text", out: str = "__sentiment_hits", barrier: bool = False
+    df: DataFrame,
+    lexicon: "Lexicon | LexiconTable",
+    text_col: str = "review_text",
+    out: str = "__sentiment_hits",
+    barrier: bool = False,
+    key: str | None = None,
 ) -> DataFrame:
     """Add the ``(hit_sum, hits)`` struct as column ``out``.
 
@@ -174,8 +237,13 @@ def with_hit_summary(
     cannot be pushed through a generator's output and projections do not merge
     across it, so the optimizer never copies the fold into a later filter.
     Without it the column is a plain projection, which is cheaper when nothing
-    above filters on the result before a join or aggregation.
+    above filters on the result before a join or aggregation.  A
+    :class:`LexiconTable` is scored by a join instead and needs a unique ``key``.
     """
+    if isinstance(lexicon, LexiconTable):
+        if key is None:
+            raise ValueError("scoring with a lexicon table needs a unique row key column")
+        return hit_summary_by_join(df, lexicon, key, text_col, out)
     summary = hit_summary(F.col(text_col), lexicon)
     if barrier:
         return df.select("*", F.inline(F.array(F.struct(summary.alias(out)))))
@@ -191,6 +259,7 @@ def with_sentiment(
     label_col: str = "sentiment_label",
     hits_col: str | None = None,
     barrier: bool = False,
+    key: str | None = None,
 ) -> DataFrame:
     """Add score and label columns; rows failing ``when`` get NULLs.
 
@@ -199,7 +268,7 @@ def with_sentiment(
     """
     tmp = "__sentiment_hits"
     if hits_col is None:
-        df = with_hit_summary(df, lexicon, text_col, tmp, barrier)
+        df = with_hit_summary(df, lexicon, text_col, tmp, barrier, key)
         hits_col = tmp
     summary = F.col(hits_col) if when is None else F.when(when, F.col(hits_col))
     return (

@@ -40,7 +40,8 @@ def feed_lines(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def lexicon(spark: SparkSession, data_dir: str) -> Lexicon:
-    return Lexicon.from_table(spark.read.parquet(table_path(data_dir, LEXICON_TABLE)))
+    """The lexicon table, inlined when small (size checked) and joined otherwise."""
+    return Lexicon.load(spark.read.parquet(table_path(data_dir, LEXICON_TABLE)))
 
 
 def _conformed(spark, data_dir) -> DataFrame:
@@ -73,7 +74,7 @@ def conform_reviews(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def review_sentiment(spark: SparkSession, data_dir: str) -> DataFrame:
     """Lexicon score and label of every canonical review's text."""
-    scored = with_sentiment(_conformed(spark, data_dir), lexicon(spark, data_dir))
+    scored = with_sentiment(_conformed(spark, data_dir), lexicon(spark, data_dir), key=dedup.ROW_REF)
     return scored.select("review_id", "sentiment_score", "sentiment_label")
 
 
@@ -127,7 +128,7 @@ def missing_critical_fields(spark: SparkSession, data_dir: str) -> DataFrame:
 def _scored_base(spark, data_dir) -> DataFrame:
     base = rules.base_set(_latest(spark, data_dir))
     # The rule filters that follow would otherwise copy the scoring fold into the filter.
-    return with_sentiment(base, lexicon(spark, data_dir), barrier=True)
+    return with_sentiment(base, lexicon(spark, data_dir), barrier=True, key=dedup.ROW_REF)
 
 
 def accepted_values_violations(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 
 from revlake.functions.sentiment import LABELS, Lexicon, with_hit_summary, with_sentiment
 from revlake.functions.themes import DEFAULT_THEMES, keyword_theme
-from revlake.operators.dedup import RANK_COLUMNS, mark_latest
+from revlake.operators.dedup import RANK_COLUMNS, ROW_REF, mark_latest
 from revlake.settings import RunSettings
 
 DUPLICATE = "duplicate_review_id"
@@ -146,7 +146,7 @@ def classify(
     # The fold runs below the latest-copy join, once per row: filters on the
     # outcome above the join cannot be pushed into it.
     hits = "__hits"
-    scored = with_hit_summary(conformed, lexicon, out=hits)
+    scored = with_hit_summary(conformed, lexicon, out=hits, key=ROW_REF)
     marked = mark_latest(scored, "review_id", rank_cols)
     enrich = F.col("is_latest") & ~has_missing_fields()
     enriched = (

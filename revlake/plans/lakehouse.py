@@ -168,7 +168,7 @@ def rescore_silver(
     paths = LakehousePaths(output_root.rstrip("/"))
     silver = read_layer(spark, paths.layer("silver"))
     columns = silver.columns
-    rescored = with_sentiment(silver.drop("sentiment_score", "sentiment_label"), lexicon).select(*columns)
+    rescored = with_sentiment(silver.drop("sentiment_score", "sentiment_label"), lexicon, key="review_id").select(*columns)
     write_layer(rescored, paths.staging("rescored_silver"))
     staged = read_layer(spark, paths.staging("rescored_silver"))
 

@@ -91,3 +91,49 @@ def test_lexicon_from_table_skips_null_values_and_checks_size(spark):
 def test_themes(spark, text, theme):
     df = spark.createDataFrame([(text,)], "t string")
     assert df.select(keyword_theme(F.col("t")).alias("k")).collect()[0].k == theme
+
+
+def test_inline_and_joined_lexicons_agree(spark):
+    import os
+
+    from revlake import jobs
+    from revlake.functions.sentiment import LexiconTable
+    from revlake.operators.dedup import ROW_REF
+
+    folder = os.path.join(os.environ["TEST_DATA_DIR"], "sf0.01")
+    table = spark.read.parquet(jobs.table_path(folder, "sentiment_lexicon"))
+    conformed = jobs._conformed(spark, folder)
+    inline = with_sentiment(conformed, Lexicon.load(table), key=ROW_REF).select(ROW_REF, "sentiment_score", "sentiment_label")
+    joined = with_sentiment(conformed, LexiconTable(table), key=ROW_REF).select(ROW_REF, "sentiment_score", "sentiment_label")
+    assert inline.exceptAll(joined).count() == 0 and joined.exceptAll(inline).count() == 0
+    assert isinstance(Lexicon.load(table, max_terms=10), LexiconTable)
+
+
+def test_joined_lexicon_hand_scores(spark):
+    from revlake.functions.sentiment import LexiconTable
+
+    rows = [(t, "word", p, None) for t, p in LEXICON.words.items()]
+    rows += [(t, "intensifier", None, f) for t, f in LEXICON.intensifiers.items()]
+    rows += [(t, "negator", None, None) for t in LEXICON.negators]
+    table = spark.createDataFrame(rows, "term string, role string, polarity int, factor int")
+    texts = ["not very good", "never really terrible", "very very good", "", None, "good2bad"]
+    df = spark.createDataFrame([(i, t) for i, t in enumerate(texts)], "k int, review_text string")
+    got = {r.k: r.sentiment_score for r in with_sentiment(df, LexiconTable(table), key="k").collect()}
+    want = {r.k: r.sentiment_score for r in with_sentiment(df, LEXICON).collect()}
+    assert got == want
+
+
+def test_classification_with_joined_lexicon(spark):
+    import os
+
+    from revlake import jobs
+    from revlake.functions.sentiment import LexiconTable
+    from revlake.plans.review_flow import classified_reviews, silver_and_quarantine
+    from revlake.settings import REPLAY_RUN
+
+    folder = os.path.join(os.environ["TEST_DATA_DIR"], "sf0.001")
+    table = spark.read.parquet(jobs.table_path(folder, "sentiment_lexicon"))
+    joined = classified_reviews(jobs.review_feed(spark, folder), LexiconTable(table), REPLAY_RUN)
+    silver = silver_and_quarantine(joined, REPLAY_RUN)[0]
+    expected = jobs.silver_reviews(spark, folder)
+    assert silver.exceptAll(expected).count() == 0 and expected.exceptAll(silver).count() == 0
