@@ -333,6 +333,14 @@ SELECT drop_file, min(landed_at) AS landed_at, count(*) AS rows,
   count(*) FILTER (WHERE rejection_reason <> 'duplicate_review_id') AS rejected_rows
 FROM classified GROUP BY 1"""
 
+CATEGORY_THEME_TREND = f"""WITH {_CLASSIFIED}, w AS (
+  SELECT CAST(date_trunc('week', review_date) AS DATE) AS week_start, category, keyword_theme, count(*) AS negative_reviews
+  FROM silver WHERE sentiment_label = 'negative' GROUP BY 1, 2, 3)
+SELECT a.week_start, a.category, a.keyword_theme, a.negative_reviews,
+  coalesce(b.negative_reviews, 0) AS previous_week_reviews, a.negative_reviews - coalesce(b.negative_reviews, 0) AS change
+FROM w a LEFT JOIN w b ON b.category = a.category AND b.keyword_theme = a.keyword_theme
+  AND b.week_start = CAST(a.week_start - INTERVAL 7 DAY AS DATE)"""
+
 CORRUPT_FEED_LINES = r"""SELECT drop_file, line_no, line FROM feed_lines
 WHERE NOT regexp_full_match(line, '[ \t\n\x0B\f\r]*')
   AND (coalesce(CASE WHEN json_valid(line) THEN json_type(CAST(line AS JSON)) END, '') <> 'OBJECT'
@@ -395,4 +403,5 @@ BY_JOB = {
     "product_title_variants": PRODUCT_TITLE_VARIANTS,
     "drop_file_quality": DROP_FILE_QUALITY,
     "corrupt_feed_lines": CORRUPT_FEED_LINES,
+    "category_theme_trend": CATEGORY_THEME_TREND,
 }

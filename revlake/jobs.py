@@ -309,6 +309,11 @@ def monthly_negative_themes(spark: SparkSession, data_dir: str) -> DataFrame:
     return analytics.monthly_negative_themes(_silver(spark, data_dir))
 
 
+def category_theme_trend(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Weekly negative reviews per category and theme, and their change from the week before."""
+    return analytics.category_theme_trend(_silver(spark, data_dir))
+
+
 def late_arriving_reviews(spark: SparkSession, data_dir: str) -> DataFrame:
     return analytics.late_arriving_reviews(_conformed(spark, data_dir))
 

@@ -203,3 +203,26 @@ def approx_review_length_quantiles(silver: DataFrame, accuracy: int = 10000) ->
         F.col("_q")[1].cast("int").alias("p90"),
         F.col("_q")[2].cast("int").alias("p99"),
     )
+
+
+def category_theme_trend(silver: DataFrame) -> DataFrame:
+    """Negative reviews per ISO week (by its Monday), category and theme, with the change from the week before.
+
+    ``previous_week_reviews`` is the count of the calendar week right before
+    (0 when that week had none), so gaps in the data show as real drops.
+    """
+    weekly = (
+        silver.filter(F.col("sentiment_label") == NEGATIVE)
+        .groupBy(F.date_trunc("week", F.col("review_date")).cast("date").alias("week_start"), "category", "keyword_theme")
+        .agg(F.count(F.lit(1)).alias("negative_reviews"))
+    )
+    previous = weekly.select(
+        F.date_add("week_start", 7).alias("week_start"), "category", "keyword_theme", F.col("negative_reviews").alias("previous_week_reviews")
+    )
+    keys = ["week_start", "category", "keyword_theme"]
+    return (
+        weekly.join(previous, keys, "left")
+        .withColumn("previous_week_reviews", F.coalesce(F.col("previous_week_reviews"), F.lit(0).cast("long")))
+        .withColumn("change", F.col("negative_reviews") - F.col("previous_week_reviews"))
+        .select(*keys, "negative_reviews", "previous_week_reviews", "change")
+    )
