@@ -235,3 +235,34 @@ def reconciliation(classified: DataFrame) -> DataFrame:
         (F.col("latest_rows") == F.col("silver_rows") + F.col("rejected_rows"))
         & (F.col("bronze_rows") == F.col("silver_rows") + F.col("rejected_rows") + F.col("duplicate_rows")),
     )
+
+
+# -- operators for callers that keep separate reject tables ---------------------------
+
+
+def union_violations(frames: Sequence[DataFrame]) -> DataFrame:
+    """Bag union of reject tables by column name; a column one table lacks is NULL there."""
+    if not frames:
+        raise ValueError("union_violations needs at least one table")
+    out = frames[0]
+    for df in frames[1:]:
+        out = out.unionByName(df, allowMissingColumns=True)
+    return out
+
+
+def one_reason_per_row(violations: DataFrame, key: str = "review_id", priority: Sequence[str] = REASON_PRIORITY) -> DataFrame:
+    """Keep one row per key: the one whose ``rejection_reason`` comes first in ``priority``.
+
+    A partial aggregation (``min_by`` over the reason's rank), so a key with many
+    violation rows never sends them all to one task.
+    """
+    rank = F.array_position(F.array(*[F.lit(r) for r in priority]), F.col("rejection_reason"))
+    rank = F.when(rank > 0, rank).otherwise(F.lit(len(priority) + 1))
+    others = [c for c in violations.columns if c != key]
+    best = F.min_by(F.struct(*[F.col(c) for c in others]), F.struct(rank, F.col("rejection_reason")))
+    return violations.groupBy(key).agg(best.alias("__row")).select(key, *[F.col(f"__row.{c}").alias(c) for c in others])
+
+
+def exclude_rejected(df: DataFrame, rejected: DataFrame, key: str = "review_id") -> DataFrame:
+    """Rows of ``df`` whose key is not among the distinct keys of ``rejected`` (an anti-join)."""
+    return df.join(rejected.select(key).distinct(), on=key, how="left_anti")
