@@ -36,7 +36,7 @@ def review_feed(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def feed_lines(spark: SparkSession, data_dir: str) -> DataFrame:
-    return feed_source.spread(spark.read.parquet(table_path(data_dir, LINES_TABLE)))
+    return feed_source.spread(spark.read.parquet(table_path(data_dir, LINES_TABLE)), by=("drop_file", "line_no"))
 
 
 def lexicon(spark: SparkSession, data_dir: str) -> Lexicon:

@@ -68,17 +68,20 @@ def read_review_feed(spark: SparkSession, path: str, landed_col: str = "landed_a
     return spread(df)
 
 
-def spread(df: DataFrame, partitions: int | None = None) -> DataFrame:
+def spread(df: DataFrame, partitions: int | None = None, by: tuple[str, ...] | None = None) -> DataFrame:
     """Spread rows over at least ``partitions`` tasks (default: the cluster's parallelism).
 
     A large feed scans as many splits and is left alone; a feed stored in a few
-    large row groups would otherwise run all its text work in a few tasks.  The
-    round-robin repartition is deterministic under task retries.
+    large row groups would otherwise run all its text work in a few tasks.
+    Rows are hash-partitioned on a unique key (the row reference by default),
+    which is deterministic under task retries without the local sort a
+    round-robin repartition needs.
     """
     target = partitions or df.sparkSession.sparkContext.defaultParallelism
     if df.rdd.getNumPartitions() >= target:
         return df
-    return df.repartition(target)
+    keys = by if by is not None else ((ROW_REF,) if ROW_REF in df.columns else ())
+    return df.repartition(target, *keys) if keys else df.repartition(target)
 
 
 def landing_order_ref(landed_at: Column, file_path: Column, row_index: Column) -> Column:
