@@ -346,6 +346,33 @@ WHERE NOT regexp_full_match(line, '[ \t\n\x0B\f\r]*')
   AND (coalesce(CASE WHEN json_valid(line) THEN json_type(CAST(line AS JSON)) END, '') <> 'OBJECT'
        OR regexp_matches(line, ',[ \t\n\x0B\f\r]*[}\]][ \t\n\x0B\f\r]*$'))"""
 
+# Lines that are exactly one JSON object (strictly: no trailing commas), parsed.
+_OBJECT_LINES = r"""
+objs AS (
+  SELECT drop_file, line_no, CAST(line AS JSON) AS j FROM feed_lines
+  WHERE coalesce(CASE WHEN json_valid(line) THEN json_type(CAST(line AS JSON)) END, '') = 'OBJECT'
+    AND NOT regexp_matches(line, ',[ 	
+]*[}\]][ 	
+]*$')
+)"""
+
+FEED_SCHEMA_FIELDS = f"""WITH {_OBJECT_LINES},
+kv AS (SELECT j, unnest(json_keys(j)) AS field FROM objs),
+kinds AS (
+  SELECT field, CASE json_type(j, '$."' || field || '"')
+      WHEN 'VARCHAR' THEN 'string' WHEN 'BOOLEAN' THEN 'boolean' WHEN 'NULL' THEN 'null'
+      WHEN 'ARRAY' THEN 'array' WHEN 'OBJECT' THEN 'object' WHEN 'DOUBLE' THEN 'number'
+      ELSE 'integer' END AS kind
+  FROM kv)
+SELECT field, list_sort(list(DISTINCT kind)) AS kinds, count(*) AS lines FROM kinds GROUP BY field"""
+
+BOOLEAN_DOMAIN_VIOLATIONS = f"""WITH {_OBJECT_LINES},
+v AS (SELECT drop_file, line_no, json_type(j, '$.verified') AS t, j ->> '$.verified' AS txt FROM objs)
+SELECT drop_file, line_no, txt AS verified_text FROM v
+WHERE t IS NOT NULL AND t NOT IN ('NULL', 'BOOLEAN')
+  AND lower(trim(txt, ' ' || chr(9) || chr(10) || chr(11) || chr(12) || chr(13)))
+      NOT IN ('true', 't', 'yes', 'y', '1', 'false', 'f', 'no', 'n', '0')"""
+
 # Reports: the same rows as their gold table (row order is checked separately).
 REPORT_CATEGORY_SENTIMENT = CATEGORY_SENTIMENT_SUMMARY
 REPORT_DAILY_METRICS = DAILY_REVIEW_METRICS
@@ -404,4 +431,6 @@ BY_JOB = {
     "drop_file_quality": DROP_FILE_QUALITY,
     "corrupt_feed_lines": CORRUPT_FEED_LINES,
     "category_theme_trend": CATEGORY_THEME_TREND,
+    "feed_schema_fields": FEED_SCHEMA_FIELDS,
+    "boolean_domain_violations": BOOLEAN_DOMAIN_VIOLATIONS,
 }

@@ -7,7 +7,7 @@ from tests.compare import diff_rows, duck_rows
 from tests.conftest import data_dir
 
 
-@pytest.mark.parametrize("scale", ["sf0.01"])
+@pytest.mark.parametrize("scale", ["sf0.01", "odd"])
 @pytest.mark.parametrize("name", sorted(duckdb_reference.BY_JOB))
 def test_job_matches_reference_sql(spark, name, scale):
     folder = data_dir(scale)
@@ -16,13 +16,3 @@ def test_job_matches_reference_sql(spark, name, scale):
     assert df.columns == cols
     problems = diff_rows(df.collect(), expected)
     assert not problems, problems
-
-
-def test_odd_tables_match_reference_sql(spark):
-    """The copy with NULLs, repeated rows and repeated keys agrees on the core outputs."""
-    folder = data_dir("odd")
-    for name in ("classify_reviews", "silver_reviews", "count_reconciliation", "daily_review_metrics"):
-        df = getattr(jobs, name)(spark, folder)
-        _, expected = duck_rows(folder, duckdb_reference.BY_JOB[name])
-        problems = diff_rows(df.collect(), expected)
-        assert not problems, (name, problems)
