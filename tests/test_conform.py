@@ -147,3 +147,23 @@ def test_cleaning_is_idempotent(spark):
     first = conform(spark.createDataFrame([raw_row(reviewText="  x \t y  ", summary=" s ")], RAW_SCHEMA))
     again = clean_canonical(first.drop("review_length", "title_length", "review_year", "review_month", "review_week", "helpful_vote_ratio"))
     assert first.collect() == again.select(*CANONICAL_COLUMNS).collect()
+
+
+@pytest.mark.parametrize(
+    "helpful,vote,votes",
+    [
+        (None, "1,024", 1024),
+        (None, " 12 ", 12),
+        (None, "1,02", 0),
+        (None, "12.5", 0),
+        (None, "99999999999", 0),
+        (None, None, 0),
+        ([], "7", 7),
+        ([3, 4], "100", 3),
+        ([-1, 0], "5", -1),
+    ],
+)
+def test_votes_fall_back_to_vote_text(spark, helpful, vote, votes):
+    schema = T.StructType(RAW_SCHEMA.fields + [T.StructField("vote", T.StringType())])
+    df = spark.createDataFrame([raw_row(helpful=helpful) + (vote,)], schema)
+    assert conform(df, FeedFields(vote="vote")).collect()[0].helpful_votes == votes
