@@ -3,7 +3,7 @@ import datetime as dt
 from pyspark.sql import functions as F
 
 from revlake import jobs
-from revlake.operators import analytics, marts, reports
+from revlake.operators import analytics, marts
 from tests.conftest import data_dir
 
 SILVER = (
