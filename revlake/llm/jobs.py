@@ -12,7 +12,9 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from revlake.llm import byte_bpe, packing
+from revlake import storage
+from revlake.llm import byte_bpe, neighbour_search, packing, product_search, quality, toxicity, web_archives
+from revlake.llm.labelled import held_out
 
 #: Token that closes a document in packed sequences.
 END_OF_DOCUMENT = 2
@@ -42,3 +44,38 @@ def packed_sequences(spark: SparkSession, data_dir: str) -> DataFrame:
     """Pack all documents, in order, into training sequences of at most 4096 tokens."""
     pieces = packing.pack(table(spark, data_dir, "documents"), tokenizer_file("word_bpe_49k.json"), END_OF_DOCUMENT)
     return pieces.select("doc_id", "start", "length", F.crc32("ids").alias("ids_crc32"), "doc_tokens", "sequence_id", "offset")
+
+
+def largest_products(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For one vector in fifty, the five others with the largest quantised inner product, exactly."""
+    vectors = table(spark, data_dir, "embeddings")
+    return product_search.top_products(vectors, vectors.where(F.col("vec_id") % 50 == 0), 5)
+
+
+def nearest_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For one vector in a hundred, its ten nearest others, approximately."""
+    vectors = table(spark, data_dir, "embeddings")
+    return neighbour_search.nearest(vectors, vectors.where(F.col("vec_id") % 100 == 0), 10)
+
+
+def archived_pages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Archive every page, read the archives back and list what they hold."""
+    path = storage.fresh_dir(spark, "web-archives")
+    web_archives.write_archives(table(spark, data_dir, "pages"), path)
+    return web_archives.read_archives(spark, path).select(
+        F.col("page").cast("long").alias("page_id"), "payload_bytes", "payload_digest", "record_type", F.col("refers_to").cast("long")
+    )
+
+
+def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Score every document's quality with a model trained on the labelled ones."""
+    documents = table(spark, data_dir, "documents")
+    found = quality.score(documents, quality.fit(documents, table(spark, data_dir, "labels")))
+    return found.select("doc_id", held_out(F.col("doc_id")).alias("held_out"), "score", (F.col("score") >= 0.5).cast("int").alias("predicted"))
+
+
+def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Score every document's toxicity with a classifier that learns from weak voters."""
+    documents = table(spark, data_dir, "documents")
+    found = toxicity.score(documents, toxicity.fit(documents, table(spark, data_dir, "labels")))
+    return found.select("doc_id", held_out(F.col("doc_id")).alias("held_out"), "score", (F.col("score") >= toxicity.REJECT_AT).cast("int").alias("predicted"))
