@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from revlake import storage
-from revlake.llm import byte_bpe, neighbour_search, packing, product_search, quality, secrets, toxicity, web_archives
+from revlake.llm import byte_bpe, neighbour_search, packing, product_search, quality, repeated_text, secret_scan, toxicity, web_archives
 from revlake.llm.labelled import held_out
 
 #: Token that closes a document in packed sequences.
@@ -83,7 +83,13 @@ def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def secret_spans(spark: SparkSession, data_dir: str) -> DataFrame:
     """List the secrets in every document by kind and place."""
-    found = secrets.find_secrets(table(spark, data_dir, "documents"))
+    found = secret_scan.find_secrets(table(spark, data_dir, "documents"))
     listed = lambda spans: F.array_join(F.transform(spans, lambda x: F.concat_ws(":", x["kind"], x["start"], x["end"])), ",")
     number = lambda kind: F.size(F.filter("base", lambda x: x["kind"] == kind)).cast("long").alias(f"n_{kind}")
     return found.select("doc_id", *map(number, ("assign", "access", "hex")), F.sha2(listed("base"), 256).alias("base_sha256"), listed("spans").alias("spans"))
+
+
+def without_repeated_text(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Remove from every document the 100-byte passages that occur earlier in the corpus."""
+    found = repeated_text.remove_repeated(table(spark, data_dir, "documents"))
+    return found.select("doc_id", "n_bytes", "n_removed", "n_spans", F.sha2("kept", 256).alias("kept_sha256"))
