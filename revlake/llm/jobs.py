@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from revlake import storage
-from revlake.llm import byte_bpe, neighbour_search, packing, product_search, quality, repeated_text, secret_scan, toxicity, web_archives
+from revlake.llm import byte_bpe, neighbour_search, packing, product_search, quality, repeated_text, secret_scan, similar_documents, toxicity, web_archives
 from revlake.llm.labelled import held_out
 
 #: Token that closes a document in packed sequences.
@@ -93,3 +93,8 @@ def without_repeated_text(spark: SparkSession, data_dir: str) -> DataFrame:
     """Remove from every document the 100-byte passages that occur earlier in the corpus."""
     found = repeated_text.remove_repeated(table(spark, data_dir, "documents"))
     return found.select("doc_id", "n_bytes", "n_removed", "n_spans", F.sha2("kept", 256).alias("kept_sha256"))
+
+
+def similar_document_groups(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Group documents whose 4-word shingles have a Jaccard similarity of at least 0.85."""
+    return similar_documents.similar_groups(table(spark, data_dir, "documents"), words=4, percent=85)
