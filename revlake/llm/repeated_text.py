@@ -10,7 +10,7 @@ suffix arrays over the distinct ones bring equal strings together.
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Iterator
+from collections.abc import Iterable, Iterator, Sequence
 
 import numpy as np
 import pyarrow as pa
@@ -189,22 +189,22 @@ def _keep(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         upto = np.append(0, np.cumsum(gone))[offsets]
         spans = np.append(0, np.cumsum(opens))[offsets]
         yield pa.RecordBatch.from_arrays(
-            [block.column("key"), pa.array(np.diff(offsets)), pa.array(np.diff(upto)), pa.array(np.diff(spans)), binary_array(data[~gone], offsets - upto)],
-            ["key", "n_bytes", "n_removed", "n_spans", "kept"],
+            [block.column("key"), block.column("carried"), pa.array(np.diff(offsets)), pa.array(np.diff(upto)), pa.array(np.diff(spans)), binary_array(data[~gone], offsets - upto)],
+            ["key", "carried", "n_bytes", "n_removed", "n_spans", "kept"],
         )
 
 
-def remove_repeated(documents: DataFrame, length: int = 100, key: str = "doc_id", text: str = "text") -> DataFrame:
+def remove_repeated(documents: DataFrame, length: int = 100, key: str = "doc_id", text: str = "text", carry: Sequence[str] = ()) -> DataFrame:
     """Every document without the bytes of ``length``-byte strings that also start earlier.
 
     Columns: ``key`` (a whole number), ``n_bytes``, ``n_removed``, ``n_spans`` (removed runs)
     and ``kept``, the remaining UTF-8 bytes.  NULL and short texts stay whole, and so do
     rows with a NULL key.  Rows that repeat a key must be equal; they are not earlier than
-    each other.  Other columns are left out.
+    each other.  Of the other columns those named in ``carry`` come along, as a struct ``carried``.
     """
     spark = documents.sparkSession
     nobody = -(1 << 63)
-    rows = documents.select(F.coalesce(F.col(key).cast("long"), F.lit(nobody)).alias("node"), F.col(key).alias("key"), F.col(text).alias("text"))
+    rows = documents.select(F.coalesce(F.col(key).cast("long"), F.lit(nobody)).alias("node"), F.col(key).alias("key"), F.col(text).alias("text"), F.struct(F.lit(0).alias("_"), *carry).alias("carried"))
     found = rows.where(F.col("node") != nobody).select("node", "text").mapInArrow(_stretch_rows(length), "gram long, print long, node long, start int, shape int")
     shared = found.groupBy("gram").agg(F.count("*").alias("n"), F.max(F.col("shape") % 2).alias("twice")).where("n > 1 OR twice = 1").select("gram")
     path = storage.fresh_dir(spark, "repeated-stretches")
@@ -219,10 +219,10 @@ def remove_repeated(documents: DataFrame, length: int = 100, key: str = "doc_id"
     pieces = rows.join(wanted, "node").select("node", "text", "wanted").mapInArrow(_cut_stretches, "gram long, node long, start int, bytes binary")
     compared = pieces.repartition("gram").sortWithinPartitions("gram").mapInArrow(_compare(length), "node long, begin int, end int")
     removed = copies.union(compared).groupBy("node").agg(F.collect_list(F.struct("begin", "end")).alias("removed"))
-    kind = rows.schema["key"].dataType.simpleString()
+    kind, carried = (rows.schema[name].dataType.simpleString() for name in ("key", "carried"))
     return (
         rows.join(removed, "node", "left")
-        .select("key", "text", "removed")
-        .mapInArrow(_keep, f"key {kind}, n_bytes long, n_removed long, n_spans long, kept binary")
+        .select("key", "text", "removed", "carried")
+        .mapInArrow(_keep, f"key {kind}, carried {carried}, n_bytes long, n_removed long, n_spans long, kept binary")
         .withColumnRenamed("key", key)
     )

@@ -264,3 +264,14 @@ def score(documents: DataFrame, model: ToxicityModel, key: str = "doc_id", text:
 
     narrow = documents.select(documents[key].alias("key"), documents[text].alias("text"))
     return narrow.mapInArrow(run, f"key {narrow.schema['key'].dataType.simpleString()}, score double").withColumnRenamed("key", key)
+
+
+def without_toxic(documents: DataFrame, model: ToxicityModel, text: str = "text") -> DataFrame:
+    """The rows, all columns kept, whose text scores below :data:`REJECT_AT`."""
+    sent = documents.sparkSession.sparkContext.broadcast(model)
+
+    def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for block in blocks(batches, text):
+            yield block.filter(pa.array(sent.value.scores(block.column(text)) < REJECT_AT))
+
+    return documents.mapInArrow(run, documents.schema)
