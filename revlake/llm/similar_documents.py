@@ -23,8 +23,8 @@ from revlake.llm.word_arrays import fingerprints, mixed, word_spans
 
 #: Documents of a candidate group that are searched together; larger groups go pair of blocks by pair.
 BLOCK = 128
-#: Shingles looked at beyond the fewest that similar documents must share, as hundredths of all.
-EXTRA = 3
+#: Shingles looked at beyond the fewest needed: hundredths of all, and at least so many.
+EXTRA, LEAST_EXTRA = 12, 8
 
 
 def shingle_sets(texts: pa.Array, words: int) -> list[np.ndarray]:
@@ -58,6 +58,14 @@ def allowed_misses(size: np.ndarray | int, percent: int) -> np.ndarray | int:
     return size - -(-percent * size // 100)
 
 
+def must_share(size: np.ndarray, percent: int) -> np.ndarray:
+    """How many of their least shingles two similar documents share, if both have ``size`` or more.
+
+    With ``allowed_misses + must_share`` least shingles kept, at most the misses can differ.
+    """
+    return np.minimum(np.maximum(EXTRA * size // 100, LEAST_EXTRA), size - allowed_misses(size, percent))
+
+
 def similar_pairs(sets: list[np.ndarray], queries: range, others: range, percent: int) -> list[tuple[int, int]]:
     """Pairs of similar sets that connect all similar ones among ``queries`` and ``others``.
 
@@ -110,10 +118,12 @@ def _sketches(words: int, percent: int):
             sets = shingle_sets(block.column("text"), words)
             sizes = np.fromiter(map(len, sets), np.int64, len(sets))
             prints = [int(mixed(np.add.reduce(mixed(own), keepdims=True) + np.uint64(len(own))).view(np.int64)[0]) if len(own) else None for own in sets]
-            kept = np.minimum(sizes, allowed_misses(sizes, percent) + 1 + EXTRA * sizes // 100)
-            least = np.concatenate([own[:n] for own, n in zip(sets, kept.tolist(), strict=True)]).view(np.int64)
+            kept = allowed_misses(sizes, percent) + must_share(sizes, percent)
+            fewest = must_share(-(-percent * sizes // 100), percent)  # a similar document may be that much smaller
+            least = np.concatenate([own[:n] for own, n in zip(sets, kept.tolist(), strict=True)])
+            least = (least >> np.uint64(24)).astype(np.int64)  # enough bits to find candidates, and less to move
             lists = pa.ListArray.from_arrays(pa.array(np.append(0, np.cumsum(kept)).astype(np.int32)), pa.array(least))
-            yield pa.RecordBatch.from_arrays([block.column("key"), pa.array(sizes), pa.array(prints, pa.int64()), lists], ["key", "size", "node", "least"])
+            yield pa.RecordBatch.from_arrays([block.column("key"), pa.array(sizes), pa.array(prints, pa.int64()), pa.array(fewest), lists], ["key", "size", "node", "fewest", "least"])
 
     return run
 
@@ -166,14 +176,15 @@ def similar_groups(documents: DataFrame, words: int = 5, percent: int = 80, key:
     spark = documents.sparkSession
     rows = documents.select(F.col(key).alias("key"), F.col(text).alias("text"))
     path = storage.fresh_dir(spark, "shingle-sketches")
-    rows.mapInArrow(_sketches(words, percent), f"key {rows.schema['key'].dataType.simpleString()}, size long, node long, least array<long>").write.parquet(path)
+    rows.mapInArrow(_sketches(words, percent), f"key {rows.schema['key'].dataType.simpleString()}, size long, node long, fewest long, least array<long>").write.parquet(path)
     sketches = spark.read.parquet(path)
 
     # Shingles among the least ones of two different sets, and the sets that share enough of them.
-    held = sketches.select("node", "size", F.explode("least").alias("shingle"))
-    shared = held.groupBy("shingle").agg(F.min("node").alias("low"), F.max("node").alias("high"), F.count("*").alias("n")).where("low != high").select("shingle", "n")
-    common = held.join(shared, "shingle").groupBy("node", "size").agg(F.collect_set(F.struct("n", "shingle")).alias("common"))
-    fewest = F.expr(f"1 + floor({EXTRA} * floor({percent} * size / 100) / 100)").cast("int")
+    held = sketches.select("node", "fewest", F.explode("least").alias("shingle"))
+    mark = F.shiftright("node", 32).cast("int")
+    shared = held.groupBy("shingle").agg(F.min(mark).alias("low"), F.max(mark).alias("high"), F.count("*").alias("n")).where("low != high").select("shingle", "n")
+    common = held.join(shared, "shingle").groupBy("node", "fewest").agg(F.collect_set(F.struct("n", "shingle")).alias("common"))
+    fewest = F.col("fewest").cast("int")
     rare = common.where(F.size("common") >= fewest).select("node", F.explode(F.slice(F.array_sort("common"), F.lit(1), F.size("common") - fewest + 1)).alias("x"))
     rare_path = storage.fresh_dir(spark, "rare-shingles")
     rare.select("node", "x.shingle").write.parquet(rare_path)
