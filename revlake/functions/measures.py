@@ -46,8 +46,10 @@ def double_mean(col: Column | str, scale: int = SCALE) -> Column:
     """Mean of a double column rounded half away from zero to ``scale`` decimals, independent of row order."""
     c = F.col(col) if isinstance(col, str) else col
     units = F.round(c * F.lit(float(10**FIXED_POINT_DIGITS))).cast("decimal(38,0)")
-    den = F.count(c).cast("decimal(38,0)") * F.lit(10**FIXED_POINT_DIGITS).cast("decimal(38,0)")
-    return round_ratio(F.sum(units), den, scale)
+    total, count = F.sum(units), F.count(c).cast("decimal(38,0)")
+    # Each value may have lost up to half a unit; giving it back keeps exact ties from falling short.
+    total = total + F.signum(total).cast("decimal(1,0)") * count
+    return round_ratio(total, count * F.lit(10**FIXED_POINT_DIGITS).cast("decimal(38,0)"), scale)
 
 
 def share(matching: Column, total: Column, scale: int = SCALE) -> Column:

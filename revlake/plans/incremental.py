@@ -10,7 +10,7 @@ The store under one root holds:
     Copies that lost their place in commit ``n`` (``duplicate_review_id``).
     Quarantine is these plus the rejected rows of ``latest``.
 ``commits/commit=<n>/``
-    The drops applied by commit ``n``; a restart skips them.
+    The drops applied by commit ``n``, with their landing times; later loads skip them.
 ``_staging/commit=<n>/``
     The prepared result of commit ``n`` and a ready marker.
 
@@ -85,6 +85,13 @@ class FeedStore:
     def is_committed(self, commit: int) -> bool:
         return path_exists(self.spark, self.path("commits", f"commit={commit}", "_SUCCESS"))
 
+    def next_commit(self) -> int:
+        """The first commit number that is not applied yet."""
+        commit = 0
+        while self.is_committed(commit):
+            commit += 1
+        return commit
+
     def silver(self) -> DataFrame:
         latest = self.latest()
         return latest.filter(F.col("rejection_reason").isNull()).select(*SILVER_COLUMNS)
@@ -158,7 +165,7 @@ def prepare_commit(
 
     parts_content.write.mode("overwrite").partitionBy(*PARTITION_COLUMNS).parquet(store.staging(commit, "latest"))
     losers.write.mode("overwrite").parquet(store.staging(commit, "displaced"))
-    new_feed.select("drop_file").distinct().withColumn("commit", F.lit(commit)).write.mode("overwrite").parquet(
+    new_feed.select("drop_file", "landed_at").distinct().withColumn("commit", F.lit(commit)).write.mode("overwrite").parquet(
         store.staging(commit, "drops")
     )
     spark.range(1).write.mode("overwrite").parquet(store.staging(commit, "ready"))
@@ -216,25 +223,27 @@ def load_incremental(
     landed_col: str = "landed_at",
     stop_after: int | None = None,
 ) -> FeedStore:
-    """Load ``feed`` drop by drop in landing order, one commit per landing period.
+    """Load what the store does not hold yet, in landing order, one commit per landing period.
 
-    Drops already logged in the store are skipped, so the same call resumes a
-    stopped load.  ``stop_after`` ends the call after that many new commits.
+    New work is every (drop, landing time) that no commit has logged, whichever
+    period it belongs to, so the same call resumes a stopped load and picks up
+    drops that arrived since, early or late.  Commits are numbered as they come;
+    one that was prepared before a stop is applied first.  ``stop_after`` ends
+    the call after that many new commits.
     """
     store = FeedStore(spark, store_root)
-    periods = landing_periods(feed, unit, landed_col)
-    done = 0
-    for i, start in enumerate(periods):
-        if store.is_committed(i):
-            continue
+    commit = store.next_commit()
+    if path_exists(spark, store.staging(commit, "ready") + "/_SUCCESS"):
+        apply_commit(store, commit)
+        commit += 1
+    applied = store.applied_drops()
+    if applied is not None:
+        logged = applied.select("drop_file", F.col("landed_at").alias(landed_col))
+        feed = feed.join(logged, ["drop_file", landed_col], "left_anti")
+    for start in landing_periods(feed, unit, landed_col)[:stop_after]:
         batch = feed.filter(F.date_trunc(unit, F.col(landed_col)) == F.lit(start))
-        applied = store.applied_drops()
-        if applied is not None:
-            batch = batch.join(applied, "drop_file", "left_anti")
-        merge_commit(store, i, batch, lexicon, settings, themes)
-        done += 1
-        if stop_after is not None and done >= stop_after:
-            break
+        merge_commit(store, commit, batch, lexicon, settings, themes)
+        commit += 1
     return store
 
 

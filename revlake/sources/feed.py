@@ -110,9 +110,15 @@ def is_blank(line: Column) -> Column:
 
 
 def parsed_object(line: Column) -> Column:
-    """The line as a VARIANT when it is exactly one JSON object, else NULL."""
-    v = F.try_parse_json(line)
-    return F.when(F.ltrim(line, F.lit(" \t\n\x0b\f\r")).startswith("{"), v)
+    """The line as a VARIANT when it is exactly one JSON object, else NULL.
+
+    The parser stops after the first value.  Text behind it shows when the line stands
+    inside an array, unless it closes that array, and then it breaks an object.
+    """
+    listed = F.try_parse_json(F.concat(F.lit("["), line, F.lit("]")))
+    held = F.try_parse_json(F.concat(F.lit('{"line":'), line, F.lit("}")))
+    alone = listed.isNotNull() & F.variant_get(listed, "$[1]", "variant").isNull() & held.isNotNull()
+    return F.when(F.ltrim(line, F.lit(" \t\n\x0b\f\r")).startswith("{") & alone, F.try_parse_json(line))
 
 
 def value_kind(schema: Column, raw: Column) -> Column:

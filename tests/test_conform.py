@@ -33,13 +33,13 @@ RAW_SCHEMA = T.StructType(
 def raw_row(**kw):
     base = dict(
         reviewerID="U1",
-        asin="B0000001",
-        reviewText="Great quality, fast delivery.",
+        asin="MUG-31",
+        reviewText="Keeps tea warm for an hour.",
         summary="Good",
         overall=5.0,
-        helpful=[3, 3],
-        reviewTime="07 14, 2014",
-        unixReviewTime=1405296000,
+        helpful=[7, 9],
+        reviewTime="05 23, 2017",
+        unixReviewTime=1495497600,
         verified=True,
         title="Item 1",
         drop_file="feeds/Electronics/2024-01-01/reviews-0.json.gz",
@@ -58,16 +58,16 @@ def test_canonical_columns_and_key(spark):
     row = df.collect()[0]
     import hashlib
 
-    expected = hashlib.sha256("U1||B0000001||1405296000||Works well".encode()).hexdigest()
+    expected = hashlib.sha256("U1||MUG-31||1495497600||Works well".encode()).hexdigest()
     assert row.review_id == expected
-    assert row.product_id == "B0000001" and row.user_id == "U1"
+    assert row.product_id == "MUG-31" and row.user_id == "U1"
 
 
 def test_key_skips_null_parts(spark):
     import hashlib
 
     row = conform_rows(spark, raw_row(reviewerID=None, reviewText=None))[0]
-    assert row.review_id == hashlib.sha256("B0000001||1405296000".encode()).hexdigest()
+    assert row.review_id == hashlib.sha256("MUG-31||1495497600".encode()).hexdigest()
 
 
 def test_text_and_label_cleaning(spark):
@@ -115,7 +115,7 @@ def test_defaults_and_derived(spark):
 
 def test_absent_optional_fields_act_as_null(spark):
     df = spark.createDataFrame(
-        [("U1", "B1", "Nice", 4.0, "07 14, 2014")], "reviewerID string, asin string, reviewText string, overall double, reviewTime string"
+        [("U1", "B1", "Nice", 4.0, "10 02, 2016")], "reviewerID string, asin string, reviewText string, overall double, reviewTime string"
     )
     row = conform(df, FeedFields(category_literal="Electronics ")).collect()[0]
     assert row.product_title == "unknown" and row.helpful_votes == 0 and row.review_title == ""

@@ -124,11 +124,11 @@ def test_boolean_domain(spark):
 
 def test_null_gate_raises(spark):
     df = spark.createDataFrame(
-        [(None, "p", "2024-01-01", "c", 4, "positive", 0.5)],
+        [("k7", "kettle", "2022-08-19", "garden", None, "neutral", 0.04), ("k8", "rake", None, "garden", 2, "negative", -0.3)],
         "review_id string, product_id string, review_date string, category string, star_rating int, sentiment_label string, sentiment_score double",
     )
     counts = rules.null_counts({"silver": df}).collect()
-    assert {(r.column_name, r.null_count) for r in counts if r.null_count} == {("review_id", 1)}
+    assert {(r.column_name, r.null_count) for r in counts if r.null_count} == {("star_rating", 1), ("review_date", 1)}
     with pytest.raises(ValueError):
         rules.assert_no_nulls(counts)
 
@@ -136,7 +136,7 @@ def test_null_gate_raises(spark):
 def test_quarantine_tag(spark):
     from revlake.sources.layers import tag_quarantine
 
-    df = spark.createDataFrame([("r1", None)], "review_id string, review_text string")
+    df = spark.createDataFrame([("k9", "blunt blade")], "review_id string, review_text string")
     out = tag_quarantine(df, "missing_critical_fields", SETTINGS).collect()[0]
     assert out.rejection_reason == "missing_critical_fields" and out.pipeline_run_id == "test-run"
 

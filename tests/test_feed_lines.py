@@ -16,6 +16,11 @@ LINES = [
     ("f", 10, '{"asin": "B1", "verified": "  YES "}'),
     ("f", 11, '{"asin": "B1", "verified": 2}'),
     ("f", 12, '{"asin": "B1"'),
+    ("f", 13, '{"asin": "B1"} and more'),
+    ("f", 14, '{"asin": "B1"}{"asin": "B2"}'),
+    ("f", 15, '{"asin": "B1"}, null'),
+    ("f", 16, '{"asin": "B1"}] more'),
+    ("f", 17, '{"asin": "B1"}} more'),
 ]
 
 
@@ -29,14 +34,14 @@ def test_parse_keeps_malformed_lines(spark, lines):
     assert 5 not in rows
     assert rows[1].reviewerID == "U1" and rows[1].overall == 4.0 and rows[1].helpful == [1, 2] and rows[1]._corrupt_record is None
     assert rows[2].overall is None and rows[2].verified is None and rows[2]._corrupt_record is not None
-    for n in (3, 4, 6, 7, 12):
+    for n in (3, 4, 6, 7, *range(12, 18)):
         assert rows[n].reviewerID is None and rows[n].asin is None and rows[n]._corrupt_record == dict((l, t) for _, l, t in LINES)[n]
     assert rows[8].overall == 4.5 and rows[8].vote == "1,024" and rows[8]._corrupt_record is not None
     assert rows[9].title is None and rows[9]._corrupt_record is not None
 
 
 def test_corrupt_lines(spark, lines):
-    assert sorted(r.line_no for r in feed.corrupt_lines(lines).collect()) == [3, 4, 6, 7, 12]
+    assert sorted(r.line_no for r in feed.corrupt_lines(lines).collect()) == [3, 4, 6, 7, *range(12, 18)]
 
 
 def test_field_kinds(spark, lines):

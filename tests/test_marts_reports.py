@@ -23,9 +23,9 @@ def srow(rid, product="p1", stars=5, score=0.8, label="positive", votes=2, date=
 
 
 def test_daily_metrics_rounding(spark):
-    df = silver(spark, [srow("a", stars=5, score=0.8, votes=2), srow("b", stars=3, score=0.0, votes=1)])
+    df = silver(spark, [srow("a", stars=4, score=0.25, votes=6), srow("b", stars=1, score=-0.55, votes=0), srow("c", stars=2, score=0.1, votes=9)])
     r = marts.daily_review_metrics(df).collect()[0]
-    assert (r.total_reviews, r.avg_rating, r.avg_sentiment_score, r.total_helpful_votes) == (2, 4.0, 0.4, 3)
+    assert (r.total_reviews, r.avg_rating, r.avg_sentiment_score, r.total_helpful_votes) == (3, 2.3333, -0.0667, 15)
 
 
 def test_exact_half_rounds_away_from_zero(spark):
@@ -35,6 +35,13 @@ def test_exact_half_rounds_away_from_zero(spark):
     assert r.avg_rating == 0.2038
 
 
+def test_exact_half_of_inexact_scores_rounds_away_from_zero(spark):
+    # Twenty scores that add up to 1.403: the mean is 0.07015 exactly, though each third loses a little.
+    scores = [1 / 3, 1 / 3, 1 / 3, 0.403] + [0.0] * 16
+    rows = [srow(f"r{i}", score=score) for i, score in enumerate(scores)]
+    assert marts.product_review_summary(silver(spark, rows)).collect()[0].avg_sentiment_score == 0.0702
+
+
 def test_label_counts_sum_to_total(spark):
     rows = [srow("a"), srow("b", label="negative", score=-0.5), srow("c", label="neutral", score=0.0)]
     r = marts.category_sentiment_summary(silver(spark, rows)).collect()[0]
