@@ -12,9 +12,11 @@ the score is exact and independent of evaluation order.  The label compares
 the integer sum with the hit count, so the ``0.1`` and ``-0.1`` bounds are
 exact too (both are ``neutral``).
 
-The lexicon is passed as data.  :class:`Lexicon` holds it as three small maps
-compiled into the query plan; building one from a table checks the table size
-first, so an unexpectedly large table is never pulled to the driver.
+The lexicon is passed as data, in the form the caller chooses.  :class:`Lexicon`
+holds it as three small maps compiled into the query plan; building one from a
+table checks the table size first, so an unexpectedly large table is never pulled
+to the driver.  :class:`LexiconTable` joins a table of any size.  Both read the
+same terms and give the same scores.
 """
 
 from __future__ import annotations
@@ -39,6 +41,21 @@ NEGATIVE = "negative"
 LABELS = (POSITIVE, NEUTRAL, NEGATIVE)
 
 
+def lexicon_terms(table: DataFrame) -> DataFrame:
+    """The usable rows of a lexicon table, one for each term and role.
+
+    Terms count exactly as stored.  Words without polarity and intensifiers without factor
+    are left out; of a term listed twice in one role the larger value holds.
+    """
+    usable = (
+        ((F.col("role") == "word") & F.col("polarity").isNotNull())
+        | ((F.col("role") == "intensifier") & F.col("factor").isNotNull())
+        | (F.col("role") == "negator")
+    )
+    rows = table.filter(usable & F.col("term").isNotNull())
+    return rows.groupBy("term", "role").agg(F.max("polarity").cast("int").alias("polarity"), F.max("factor").cast("int").alias("factor"))
+
+
 @dataclass(frozen=True)
 class Lexicon:
     """Sentiment lexicon: word polarities (hundredths), intensifier factors (tenths), negators."""
@@ -47,40 +64,18 @@ class Lexicon:
     intensifiers: dict[str, int]
     negators: frozenset[str]
 
-    @classmethod
-    def from_rows(cls, rows) -> "Lexicon":
-        words, intens, negs = {}, {}, set()
-        for r in rows:
-            term, role = r["term"], r["role"]
-            if term is None or role is None:
-                continue
-            term = term.strip().lower()
-            if role == "word" and r["polarity"] is not None:
-                words[term] = int(r["polarity"])
-            elif role == "intensifier" and r["factor"] is not None:
-                intens[term] = int(r["factor"])
-            elif role == "negator":
-                negs.add(term)
-        return cls(words, intens, frozenset(negs))
-
     @classmethod
     def from_table(cls, table: DataFrame, max_terms: int = MAX_INLINE_TERMS) -> "Lexicon":
-        """Read a ``(term, role, polarity, factor)`` table, refusing tables above ``max_terms`` rows."""
-        small = table.select("term", "role", "polarity", "factor").limit(max_terms + 1).collect()
-        if len(small) > max_terms:
-            raise ValueError(f"lexicon has more than {max_terms} terms; load it with Lexicon.load to score by join")
-        return cls.from_rows(small)
-
-    def size(self) -> int:
-        return len(self.words) + len(self.intensifiers) + len(self.negators)
-
-    @classmethod
-    def load(cls, table: DataFrame, max_terms: int = MAX_INLINE_TERMS) -> "Lexicon | LexiconTable":
-        """An inline lexicon when the table has at most ``max_terms`` rows, else a joined one."""
-        rows = table.select("term", "role", "polarity", "factor").limit(max_terms + 1).collect()
+        """Read a ``(term, role, polarity, factor)`` table, refusing tables above ``max_terms`` terms."""
+        rows = lexicon_terms(table).limit(max_terms + 1).collect()
         if len(rows) > max_terms:
-            return LexiconTable(table)
-        return cls.from_rows(rows)
+            raise ValueError(f"lexicon has more than {max_terms} terms; score with LexiconTable(table) instead")
+        of_role = lambda role: [r for r in rows if r["role"] == role]
+        return cls(
+            {r["term"]: r["polarity"] for r in of_role("word")},
+            {r["term"]: r["factor"] for r in of_role("intensifier")},
+            frozenset(r["term"] for r in of_role("negator")),
+        )
 
 
 @dataclass(frozen=True)
@@ -95,10 +90,10 @@ class LexiconTable:
     table: DataFrame
 
     def parts(self) -> tuple[DataFrame, DataFrame, DataFrame]:
-        t = self.table.select(F.lower(F.trim(F.col("term"))).alias("term"), "role", "polarity", "factor")
-        words = t.filter((F.col("role") == "word") & F.col("polarity").isNotNull()).select("term", F.col("polarity").cast("long").alias("polarity"))
-        intens = t.filter((F.col("role") == "intensifier") & F.col("factor").isNotNull()).select("term", F.col("factor").cast("long").alias("factor"))
-        negs = t.filter(F.col("role") == "negator").select("term").distinct()
+        terms = lexicon_terms(self.table)
+        words = terms.filter(F.col("role") == "word").select("term", F.col("polarity").cast("long").alias("polarity"))
+        intens = terms.filter(F.col("role") == "intensifier").select("term", F.col("factor").cast("long").alias("factor"))
+        negs = terms.filter(F.col("role") == "negator").select("term")
         return words, intens, negs
 
 
@@ -213,16 +208,6 @@ def label_from_summary(hit_sum: Column, hits: Column) -> Column:
     )
 
 
-def label_from_score(score: Column) -> Column:
-    """Label a ready-made score: ``positive`` above 0.1, ``negative`` below -0.1; NULL stays NULL."""
-    return (
-        F.when(score.isNull(), F.lit(None).cast("string"))
-        .when(score > 0.1, F.lit(POSITIVE))
-        .when(score < -0.1, F.lit(NEGATIVE))
-        .otherwise(F.lit(NEUTRAL))
-    )
-
-
 def with_hit_summary(
     df: DataFrame,
     lexicon: "Lexicon | LexiconTable",

@@ -40,8 +40,8 @@ def feed_lines(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def lexicon(spark: SparkSession, data_dir: str) -> Lexicon:
-    """The lexicon table, inlined when small (size checked) and joined otherwise."""
-    return Lexicon.load(spark.read.parquet(table_path(data_dir, LEXICON_TABLE)))
+    """The lexicon table, compiled into the plan; its size is checked."""
+    return Lexicon.from_table(spark.read.parquet(table_path(data_dir, LEXICON_TABLE)))
 
 
 def _conformed(spark, data_dir) -> DataFrame:
@@ -144,12 +144,14 @@ def null_critical_rows(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def zero_null_gate(spark: SparkSession, data_dir: str) -> DataFrame:
+    """NULLs in the critical columns of silver and the fact table; the query fails if there are any."""
     silver = _silver(spark, data_dir)
-    return rules.null_counts({"silver": silver, "fact_reviews": marts.fact_reviews(silver)})
+    return rules.fail_on_nulls(rules.null_counts({"silver": silver, "fact_reviews": marts.fact_reviews(silver)}))
 
 
 def count_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
-    return rules.reconciliation(_classified(spark, data_dir))
+    """Row counts of the layers; the query fails unless they balance."""
+    return rules.fail_on_imbalance(rules.reconciliation(_classified(spark, data_dir)))
 
 
 def quarantine_reason_counts(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -10,7 +10,8 @@ the partitioning, and the choice is the same when a task is retried.
 The winner is found with ``max(struct(rank columns, row ref))`` per key.  This
 is a partial (map-side) aggregation, so a review id carried by a huge number of
 rows (all unparsable lines share the key of the empty record) never lands in
-one task as a whole: each map task sends one candidate per key.
+one task as a whole: each map task sends one candidate per key.  The join back
+is on the key and the row reference together, so it spreads those rows as well.
 """
 
 from __future__ import annotations
@@ -32,6 +33,7 @@ RANK_COLUMNS = (
 
 ROW_REF = "_row_ref"
 _BEST = "__best_ref"
+_KEY = "__best_key"
 
 
 def with_row_ref(df: DataFrame, from_files: bool = True) -> DataFrame:
@@ -66,8 +68,9 @@ def mark_latest(
     df: DataFrame, key: str = "review_id", rank_cols: Sequence[str] = RANK_COLUMNS, flag: str = "is_latest"
 ) -> DataFrame:
     """Add a boolean ``flag``: true for exactly one copy per key, the first-ranked one."""
-    best = best_refs(df, key, rank_cols)
-    return df.join(best, on=key, how="left").withColumn(flag, F.coalesce(F.col(ROW_REF) == F.col(_BEST), F.lit(False))).drop(_BEST)
+    best = best_refs(df, key, rank_cols).withColumnRenamed(key, _KEY)
+    won = (F.col(key) == F.col(_KEY)) & (F.col(ROW_REF) == F.col(_BEST))
+    return df.join(best, on=won, how="left").withColumn(flag, F.col(_BEST).isNotNull()).drop(_KEY, _BEST)
 
 
 def latest_copies(df: DataFrame, key: str = "review_id", rank_cols: Sequence[str] = RANK_COLUMNS) -> DataFrame:

@@ -219,6 +219,22 @@ def assert_no_nulls(counts_rows) -> None:
         raise GateError("NULLs in critical columns: " + ", ".join(f"{t}.{c}={n}" for t, c, n in bad))
 
 
+def _fail_where(counts: DataFrame, failed: Column, message: Column) -> DataFrame:
+    """The same rows; reading them raises ``message`` if ``failed`` holds for any."""
+    return counts.filter(F.when(failed, F.raise_error(message).cast("boolean")).otherwise(F.lit(True)))
+
+
+def fail_on_nulls(counts: DataFrame) -> DataFrame:
+    """Pass the rows of :func:`null_counts` on, failing the query if a column has NULLs."""
+    message = F.concat(F.lit("NULLs in critical column "), F.concat_ws(".", "table_name", "column_name"))
+    return _fail_where(counts, F.col("null_count") > 0, message)
+
+
+def fail_on_imbalance(counts: DataFrame) -> DataFrame:
+    """Pass the row of :func:`reconciliation` on, failing the query if it does not balance."""
+    return _fail_where(counts, ~F.col("balanced"), F.lit("feed rows do not all land in exactly one of silver and quarantine"))
+
+
 def reconciliation(classified: DataFrame) -> DataFrame:
     """One row proving every feed row landed in exactly one of silver or quarantine."""
     r = F.col("rejection_reason")

@@ -150,3 +150,18 @@ def test_union_one_reason_and_exclusion(spark):
     assert one == {"r1": "missing_critical_fields", "r2": "future_date"}
     reviews = spark.createDataFrame([("r1",), ("r2",), ("r3",)], "review_id string")
     assert [r.review_id for r in rules.exclude_rejected(reviews, union).collect()] == ["r3"]
+
+
+def test_gate_queries_fail_on_nulls_and_imbalance(spark):
+    clean = spark.createDataFrame([("a", "b")], "review_id string, category string")
+    counts = rules.fail_on_nulls(rules.null_counts({"silver": clean}))
+    assert {(r.column_name, r.null_count) for r in counts.collect()} == {("review_id", 0), ("category", 0)}
+    holed = spark.createDataFrame([("a", None)], "review_id string, category string")
+    with pytest.raises(Exception, match="silver.category"):
+        rules.fail_on_nulls(rules.null_counts({"silver": holed})).collect()
+
+    split = spark.createDataFrame([("a", None), ("a", rules.DUPLICATE)], "review_id string, rejection_reason string")
+    assert rules.fail_on_imbalance(rules.reconciliation(split)).collect()[0].balanced
+    twice = spark.createDataFrame([("a", None), ("a", None)], "review_id string, rejection_reason string")
+    with pytest.raises(Exception, match="exactly one"):
+        rules.fail_on_imbalance(rules.reconciliation(twice)).collect()

@@ -103,10 +103,20 @@ def test_inline_and_joined_lexicons_agree(spark):
     folder = os.path.join(os.environ["TEST_DATA_DIR"], "sf0.01")
     table = spark.read.parquet(jobs.table_path(folder, "sentiment_lexicon"))
     conformed = jobs._conformed(spark, folder)
-    inline = with_sentiment(conformed, Lexicon.load(table), key=ROW_REF).select(ROW_REF, "sentiment_score", "sentiment_label")
+    inline = with_sentiment(conformed, Lexicon.from_table(table), key=ROW_REF).select(ROW_REF, "sentiment_score", "sentiment_label")
     joined = with_sentiment(conformed, LexiconTable(table), key=ROW_REF).select(ROW_REF, "sentiment_score", "sentiment_label")
     assert inline.exceptAll(joined).count() == 0 and joined.exceptAll(inline).count() == 0
-    assert isinstance(Lexicon.load(table, max_terms=10), LexiconTable)
+
+
+def test_terms_count_as_stored_on_both_paths_and_in_any_order(spark):
+    from revlake.functions.sentiment import LexiconTable
+
+    rows = [("Good", "word", 50, None), ("good", "word", 10, None), ("bad\t", "word", -50, None), ("good", "word", 30, None), (" not", "negator", None, None)]
+    df = spark.createDataFrame([(1, "good thing"), (2, "bad good"), (3, "not good"), (4, "bad")], "k int, review_text string")
+    for order in (rows, rows[::-1]):
+        table = spark.createDataFrame(order, "term string, role string, polarity int, factor int")
+        for lexicon in (Lexicon.from_table(table), LexiconTable(table)):
+            assert {r.k: r.sentiment_score for r in with_sentiment(df, lexicon, key="k").collect()} == {1: 0.3, 2: 0.3, 3: 0.3, 4: 0.0}
 
 
 def test_joined_lexicon_hand_scores(spark):
