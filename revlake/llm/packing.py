@@ -36,13 +36,16 @@ def choose_cuts(ends: np.ndarray, costs: np.ndarray, length: int) -> np.ndarray:
     the stretch.  A sequence whose length is a power of two needs no padding.
     """
     places = np.append(0, ends)
-    exact: dict[int, list[int]] = {}
-    size = 1
+    froms, tos, size = [], [], 1  # pairs of cuts that are a power of two apart
     while size <= length:
         before = np.searchsorted(places, places - size)
-        for i in np.flatnonzero(places[before] == places - size).tolist():
-            exact.setdefault(i, []).append(int(before[i]))
+        to = np.flatnonzero(places[before] == places - size)
+        froms.append(before[to])
+        tos.append(to)
         size *= 2
+    to = np.concatenate(tos)
+    exact = np.concatenate(froms)[np.argsort(to, kind="stable")].tolist()
+    upto = np.cumsum(np.bincount(to, minlength=len(places))).tolist()
     at, cost_of = places.tolist(), [0, *costs.tolist()]
     best, came_from = [0] * len(at), [0] * len(at)
     queue: deque[tuple[int, int]] = deque([(0, 0)])  # (cost so far plus place, index), rising
@@ -52,7 +55,7 @@ def choose_cuts(ends: np.ndarray, costs: np.ndarray, length: int) -> np.ndarray:
             queue.popleft()
         least, source = queue[0]
         least += length - place
-        for i in exact.get(j, ()):
+        for i in exact[upto[j - 1] : upto[j]]:
             if best[i] < least:
                 least, source = best[i], i
         best[j], came_from[j] = least + cost_of[j], source
@@ -104,7 +107,7 @@ class WordTokenizer:
         def encode(places: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
             raw = data.tobytes()
             words = [raw[a:b].decode() for a, b in zip(starts[places].tolist(), ends[places].tolist(), strict=True)]
-            found = [encoded.ids for encoded in self.tokenizer.encode_batch(words, add_special_tokens=False)]
+            found = [encoded.ids for encoded in self.tokenizer.encode_batch_fast(words, add_special_tokens=False)]
             return np.fromiter((i for ids in found for i in ids), np.uint32), np.fromiter(map(len, found), np.int64, len(found))
 
         ids, counts = self.known.ids(fingerprints(data, starts, ends), encode)
