@@ -25,14 +25,21 @@ HEXADECIMAL = r"[0-9a-f]{32,}"
 #: Long strings that the randomness tests look at; hardly any random one lacks a digit.
 CANDIDATE = r"(?=[A-Za-z+/_-]*[0-9])[A-Za-z0-9+/_-]{24,}"
 SHORTEST = {"assign": 8, "access": 16, "hex": 32}
-#: Alphabets by encoding, tried in this order; a string of digits alone is no secret.
-ALPHABETS = {
-    r"^[0-9]+$": "",
-    r"^[0-9a-f]+$": "0123456789abcdef",
-    r"^[0-9A-F]+$": "0123456789ABCDEF",
-    r"^[A-Z2-7]+$": "ABCDEFGHIJKLMNOPQRSTUVWXYZ234567",
-    r"^.": "ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz0123456789+/",
-}
+#: Alphabets of the usual encodings, the smallest first; a string is tested with the first that holds it.
+ALPHABETS = (
+    "0123456789abcdef",
+    "ABCDEFGHIJKLMNOPQRSTUVWXYZ234567",
+    "abcdefghijklmnopqrstuvwxyz234567",
+    "0123456789ABCDEFGHIJKLMNOPQRSTUV",
+    "0123456789abcdefghijklmnopqrstuv",
+    "0123456789ABCDEFGHJKMNPQRSTVWXYZ",
+    "0123456789abcdefghjkmnpqrstvwxyz",
+    "0123456789ABCDEFGHIJKLMNOPQRSTUVWXYZ",
+    "0123456789abcdefghijklmnopqrstuvwxyz",
+    "123456789ABCDEFGHJKLMNPQRSTUVWXYZabcdefghijkmnopqrstuvwxyz",
+    "ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz0123456789",
+    "ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz0123456789+/",
+)
 #: Share of true random strings among those dropped as ordinary text.
 FALSE_DISCOVERIES = 0.05
 #: Strings less likely than this to be random are dropped in any case.
@@ -69,11 +76,16 @@ def _two_sided(z: Column) -> Column:
 
 def chance_of_random(value: Column) -> Column:
     """The least of three randomness tests' chances, times three: small for ordinary text."""
-    alphabet = F.lit("")
-    for pattern, letters in reversed(ALPHABETS.items()):
-        alphabet = F.when(F.regexp_like(value, F.lit(pattern)), F.lit(letters)).otherwise(alphabet)
-    letters = F.filter(F.split(F.translate(value, "-_", "+/"), ""), lambda letter: letter != "")
-    prepared = F.struct(alphabet.alias("alphabet"), F.transform(letters, lambda letter: F.instr(alphabet, letter).cast("double")).alias("codes"))
+    # Hexadecimal digits may be of either case, or of both; the case tells nothing.
+    plain = F.when(F.regexp_like(value, F.lit("^[0-9a-fA-F]+$")), F.lower(value)).otherwise(F.translate(value, "-_", "+/"))
+    alphabet = F.lit(ALPHABETS[-1])
+    for letters in reversed(ALPHABETS[:-1]):
+        alphabet = F.when(F.regexp_like(plain, F.lit(f"^[{letters}]+$")), F.lit(letters)).otherwise(alphabet)
+    alphabet = F.when(F.regexp_like(value, F.lit("^[0-9]+$")), F.lit("")).otherwise(alphabet)  # digits alone are no secret
+    split = F.struct(alphabet.alias("alphabet"), F.filter(F.split(plain, ""), lambda letter: letter != "").alias("letters"))
+
+    def coded(x: Column) -> Column:
+        return F.struct(x["alphabet"].alias("alphabet"), F.transform(x["letters"], lambda letter: F.instr(x["alphabet"], letter).cast("double")).alias("codes"))
 
     def tests(x: Column) -> Column:
         codes, size = x["codes"], F.char_length(x["alphabet"]).cast("double")
@@ -94,7 +106,7 @@ def chance_of_random(value: Column) -> Column:
         least = F.least(_two_sided(F.greatest(even, F.lit(0.0))), _two_sided((runs - 1 - both / n) / spread), _two_sided(serial))
         return F.when(size > 0, F.least(3 * least, F.lit(1.0))).otherwise(0.0)
 
-    return F.element_at(F.transform(F.array(prepared), tests), 1)
+    return F.element_at(F.transform(F.transform(F.array(split), coded), tests), 1)
 
 
 def band(value: Column) -> Column:
