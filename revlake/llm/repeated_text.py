@@ -5,7 +5,9 @@ with a smaller key, or further left in the same one.  All strings of that length
 dealt out by their least k-gram, so that equal ones meet; neighbouring strings with one
 least k-gram travel together as a stretch.  Stretches whose k-gram occurs once can hold
 no repetition and stay where they are.  Equal stretches are merged before they move, and
-suffix arrays over the distinct ones bring equal strings together.
+suffix arrays over the distinct ones bring equal strings together.  Where a k-gram has
+too many different stretches for one array, as a short line in very many texts has, their
+strings are dealt out one by one by their own fingerprints instead.
 """
 
 from __future__ import annotations
@@ -27,6 +29,8 @@ from revlake.llm.word_arrays import mixed
 GRAM = 28
 #: Stretches' bytes that one suffix array takes; a k-gram with more of them has an array of its own.
 ARRAY_BYTES = 1 << 16
+#: Bytes of different stretches from which on a k-gram's strings are dealt out one by one; no array takes many more.
+CROWDED_BYTES = 1 << 20
 _CODES = mixed(np.arange(1, 257, dtype=np.uint64))
 _BASE = np.uint64(0x9E3779B97F4A7C15)
 _BACK = np.uint64(pow(0x9E3779B97F4A7C15, -1, 1 << 64))
@@ -96,17 +100,42 @@ def _stretch_rows(length: int):
 
 
 def _cut_stretches(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """The bytes of the wanted stretches of each text."""
+    """The bytes of the wanted stretches of each text, without those of crowded k-grams."""
     for block in blocks(batches, "text"):
         data, offsets = byte_view(block.column("text"))
-        wanted = block.column("wanted")
-        flat, text = wanted.flatten(), np.repeat(np.arange(block.num_rows), np.diff(wanted.offsets.to_numpy()))
+        flat, text = _wanted(block, crowded=False)
         starts = flat.field("start").to_numpy() + offsets[text]
         raw = data.tobytes()
         found = [raw[a:b] for a, b in zip(starts.tolist(), (starts + flat.field("shape").to_numpy() // 2).tolist(), strict=True)]
         yield pa.RecordBatch.from_arrays([flat.field("gram"), block.column("node").take(pa.array(text)), flat.field("start"), pa.array(found, pa.binary())], ["gram", "node", "start", "bytes"])
 
 
+def _wanted(block: pa.RecordBatch, crowded: bool) -> tuple[pa.StructArray, np.ndarray]:
+    """The wanted stretches whose k-gram is crowded or is not, and the row of each."""
+    wanted = block.column("wanted")
+    flat, text = wanted.flatten(), np.repeat(np.arange(block.num_rows), np.diff(wanted.offsets.to_numpy()))
+    chosen = np.flatnonzero(flat.field("crowded").to_numpy(zero_copy_only=False) == crowded)
+    return flat.take(pa.array(chosen)), text[chosen]
+
+
+def _single_strings(length: int):
+    """Fingerprint and place of every string in the wanted stretches of crowded k-grams."""
+
+    def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for block in blocks(batches, "text", 2 << 20):
+            data, offsets = byte_view(block.column("text"))
+            flat, text = _wanted(block, crowded=True)
+            strings = flat.field("shape").to_numpy() // 2 - length + 1
+            within = np.arange(strings.sum()) - np.repeat(np.cumsum(strings) - strings, strings)
+            start = np.repeat(flat.field("start").to_numpy(), strings) + within
+            text = np.repeat(text, strings)
+            prints = span_prints(data, offsets[text] + start, offsets[text] + start + length)
+            columns = [np.repeat(flat.field("gram").to_numpy(), strings), prints.view(np.int64)]
+            yield pa.RecordBatch.from_arrays([*map(pa.array, columns), block.column("node").take(pa.array(text)), pa.array(start.astype(np.int32))], ["gram", "print", "node", "start"])
+
+    return run
+
+
 def repeated_ranges(pieces: list[bytes], nodes: np.ndarray, starts: np.ndarray, length: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """Piece, first byte and end of the strings in ``pieces`` that also start earlier, neighbours joined.
 
@@ -214,11 +243,17 @@ def remove_repeated(documents: DataFrame, length: int = 100, key: str = "doc_id"
     firsts = repeats.groupBy("gram", "print").agg(F.min(F.struct("node", "start", "shape")).alias("first"))
     later = repeats.join(firsts, ["gram", "print"]).where("node != first.node OR start != first.start")
     copies = later.select("node", F.col("start").alias("begin"), (F.col("start") + F.floor(F.col("shape") / 2)).cast("int").alias("end"))
-    several = firsts.groupBy("gram").agg(F.count("*").alias("n"), F.max(F.col("first.shape") % 2).alias("twice")).where("n > 1 OR twice = 1").select("gram")
-    wanted = firsts.join(several, "gram").groupBy("first.node").agg(F.collect_list(F.struct("gram", "first.start", "first.shape")).alias("wanted"))
-    pieces = rows.join(wanted, "node").select("node", "text", "wanted").mapInArrow(_cut_stretches, "gram long, node long, start int, bytes binary")
+    several = firsts.groupBy("gram").agg(F.count("*").alias("n"), F.max(F.col("first.shape") % 2).alias("twice"), (F.sum(F.floor(F.col("first.shape") / 2)) > CROWDED_BYTES).alias("crowded"))
+    several = several.where("n > 1 OR twice = 1").select("gram", "crowded")
+    wanted = firsts.join(several, "gram").groupBy("first.node").agg(F.collect_list(F.struct("gram", "first.start", "first.shape", "crowded")).alias("wanted"))
+    held = rows.join(wanted, "node").select("node", "text", "wanted")
+    pieces = held.mapInArrow(_cut_stretches, "gram long, node long, start int, bytes binary")
     compared = pieces.repartition("gram").sortWithinPartitions("gram").mapInArrow(_compare(length), "node long, begin int, end int")
-    removed = copies.union(compared).groupBy("node").agg(F.collect_list(F.struct("begin", "end")).alias("removed"))
+    strings = held.where(F.exists("wanted", lambda x: x["crowded"])).mapInArrow(_single_strings(length), "gram long, print long, node long, start int")
+    earliest = strings.groupBy("gram", "print").agg(F.count("*").alias("n"), F.min(F.struct("node", "start")).alias("first")).where("n > 1")
+    again = strings.join(earliest, ["gram", "print"]).where("node != first.node OR start != first.start")
+    single = again.select("node", F.col("start").alias("begin"), (F.col("start") + length).alias("end"))
+    removed = copies.union(compared).union(single).groupBy("node").agg(F.collect_list(F.struct("begin", "end")).alias("removed"))
     kind, carried = (rows.schema[name].dataType.simpleString() for name in ("key", "carried"))
     return (
         rows.join(removed, "node", "left")
