@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from revlake import storage
-from revlake.llm import byte_bpe, neighbour_search, packing, product_search, quality, repeated_text, secret_scan, similar_documents, toxicity, web_archives
+from revlake.llm import byte_bpe, chosen_paths, neighbour_search, packing, product_search, quality, repeated_text, secret_scan, similar_documents, toxicity, web_archives
 from revlake.llm.labelled import held_out
 
 #: Token that closes a document in packed sequences.
@@ -98,3 +98,9 @@ def without_repeated_text(spark: SparkSession, data_dir: str) -> DataFrame:
 def similar_document_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     """Group documents whose 4-word shingles have a Jaccard similarity of at least 0.85."""
     return similar_documents.similar_groups(table(spark, data_dir, "documents"), words=4, percent=85)
+
+
+def near_duplicate_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Group documents whose word pairs have a Jaccard similarity of at least 0.8; the first of each group is kept."""
+    found = chosen_paths.near_duplicates(table(spark, data_dir, "documents"), words=2)
+    return found.select("*", (F.col("doc_id") == F.col("component_id")).alias("kept"))
