@@ -37,7 +37,7 @@ FIRST_TREES = 2
 HUBS = 8
 #: Random orders of all shingles. Minwise tokens follow random points in them.
 _random = np.random.default_rng(20250301)
-ORDERS = _random.integers(0, 1 << 64, 6, np.uint64)
+ORDERS = _random.integers(0, 1 << 64, 3, np.uint64)
 #: Standard errors that an estimated similarity may fall short and still be looked at.
 SLACK = 4.5
 BLOCK_BYTES = 1 << 20
@@ -55,17 +55,23 @@ def shingle_sets(texts: list[str | None], words: int) -> list[np.ndarray]:
     """
     split = [(text or "").encode().lower().split() for text in texts]
     hashes = {word: xxhash.xxh3_64_intdigest(word) for word in set(chain.from_iterable(split))}
+    ends = np.cumsum([0, *map(len, split)])
+    flat = np.fromiter(map(hashes.__getitem__, chain.from_iterable(split)), np.uint64, ends[-1])
+    rolled = _rolled(flat, words)
     found = []
-    for text in split:
-        own = np.fromiter(map(hashes.__getitem__, text), np.uint64, len(text))
-        width = min(words, len(own))
-        rolled = np.full(len(own) - width + 1 if width else 0, width, np.uint64)
-        for i in range(width):
-            rolled = mixed(rolled * np.uint64(0x9E3779B97F4A7C15) + own[i : len(own) - width + 1 + i])
-        found.append(np.unique(rolled))
+    for begin, end in zip(ends.tolist(), ends[1:].tolist(), strict=False):
+        found.append(np.unique(rolled[begin : end - words + 1] if end - begin >= words else _rolled(flat[begin:end], end - begin)))
     return found
 
 
+def _rolled(hashes: np.ndarray, words: int) -> np.ndarray:
+    """A hash of every ``words`` words in a row."""
+    rolled = np.full(len(hashes) - words + 1 if 0 < words <= len(hashes) else 0, words, np.uint64)
+    for i in range(words):
+        rolled = mixed(rolled * np.uint64(0x9E3779B97F4A7C15) + hashes[i : i + len(rolled)])
+    return rolled
+
+
 def set_print(own: np.ndarray) -> int:
     """One number for a whole set."""
     return xxhash.xxh3_64_intdigest(own.tobytes()) - (1 << 63)
@@ -106,14 +112,11 @@ def _resembling(percent: int, kind: pa.DataType):
             keys, sizes, trees, sketches = zip(*rows, strict=True)
             tokens = np.frombuffer(b"".join(sketches), np.uint8).reshape(len(rows), -1)
             sizes = np.array(sizes)
-            near = np.zeros(len(rows), bool)
-            for i in range(len(rows) - 1):
-                alike = (tokens[i + 1 :] == tokens[i]).mean(axis=1)
-                least, most = np.minimum(sizes[i + 1 :], sizes[i]), np.maximum(sizes[i + 1 :], sizes[i])
-                error = np.sqrt(limit * (1 - limit) * (1 / tokens.shape[1] + 1 / (len(ORDERS) * least)))
-                found = (alike >= limit - SLACK * error) & (least >= limit * most * (1 - 1e-9))
-                near[i + 1 :] |= found
-                near[i] |= found.any()
+            alike = (tokens[:, None] == tokens).mean(axis=2)
+            least, most = np.minimum(sizes[:, None], sizes), np.maximum(sizes[:, None], sizes)
+            error = np.sqrt(limit * (1 - limit) * (1 / tokens.shape[1] + 1 / (len(ORDERS) * least)))
+            found = (alike >= limit - SLACK * error) & (100 * least >= percent * most)
+            near = found.sum(axis=1) > 1  # each resembles itself
             if near.any():
                 chosen = np.flatnonzero(near)
                 columns = [pa.array([node] * len(chosen)), pa.array([trees[i] for i in chosen], pa.int32()), pa.array([keys[i] for i in chosen], kind)]
@@ -257,10 +260,12 @@ def near_duplicates(documents: DataFrame, words: int = 5, percent: int = 80, rec
     sets = rows.join(wanted, "key").mapInArrow(_sets(words), f"key {name}, print long, own long, shingles binary")
     sets = _stored(sets.where("print = own").select("key", "shingles"), "shingle-sets")
 
+    tasks = int(documents.sparkSession.conf.get("spark.sql.shuffle.partitions"))  # small rows may be long work
+
     def links(nodes: DataFrame, labels: DataFrame) -> DataFrame:
         nodes = nodes.join(labels, "key", "left").select("node", "key", F.coalesce("label", "key").alias("label"))
         mixed_nodes = nodes.groupBy("node").agg(F.min("label").alias("low"), F.max("label").alias("high")).where("low != high").select("node")
-        dealt = nodes.join(mixed_nodes, "node", "left_semi").join(sets, "key").repartition("node").sortWithinPartitions("node")
+        dealt = nodes.join(mixed_nodes, "node", "left_semi").join(sets, "key").repartition(tasks, "node").sortWithinPartitions("node")
         return dealt.select("node", "key", "label", "shingles").mapInArrow(_links(percent, kind), f"a {name}, b {name}")
 
     first = F.col("tree") < FIRST_TREES
