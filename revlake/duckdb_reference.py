@@ -23,7 +23,7 @@ conformed0 AS (
     coalesce(CASE WHEN helpful[1] BETWEEN -2147483648 AND 2147483647 THEN CAST(helpful[1] AS INTEGER) END, 0) AS helpful_votes,
     CASE WHEN regexp_full_match(reviewTime, '[0-9]{1,2} [0-9]{1,2}, [0-9]{4}')
          THEN CAST(try_strptime(reviewTime, '%m %d, %Y') AS DATE) END AS review_date,
-    lower(trim(nullif(regexp_extract(drop_file, '(^|/)feeds/([^/]+)/', 2), ''), ' ')) AS category,
+    coalesce(lower(trim(nullif(regexp_extract(drop_file, '(^|/)feeds/([^/]+)/', 2), ''), ' ')), 'unknown') AS category,
     coalesce(trim(title, ' '), 'unknown') AS product_title,
     coalesce(verified, false) AS verified_purchase,
     _corrupt_record, drop_file, landed_at, vote, helpful
@@ -95,7 +95,7 @@ ranked AS (
     PARTITION BY review_id
     ORDER BY review_date DESC NULLS LAST, star_rating DESC NULLS LAST, helpful_votes DESC NULLS LAST,
              review_title DESC NULLS LAST, product_title DESC NULLS LAST, category DESC NULLS LAST,
-             verified_purchase DESC NULLS LAST, landed_at) AS rn,
+             verified_purchase DESC NULLS LAST, landed_at, drop_file, _corrupt_record) AS rn,
     (product_id IS NULL OR user_id IS NULL OR review_date IS NULL OR review_text = '') AS missing
   FROM conformed c
 ),
@@ -352,8 +352,10 @@ objs AS (
   SELECT drop_file, line_no, CAST(line AS JSON) AS j FROM feed_lines
   WHERE coalesce(CASE WHEN json_valid(line) THEN json_type(CAST(line AS JSON)) END, '') = 'OBJECT'
     AND NOT regexp_matches(line, ',[ 	
-]*[}\]][ 	
-]*$')
+
+]*[}\]][ 	
+
+]*$')
 )"""
 
 FEED_SCHEMA_FIELDS = f"""WITH {_OBJECT_LINES},

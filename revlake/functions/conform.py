@@ -118,8 +118,8 @@ def folder_after(path: Column | str, root: str) -> Column:
 
 
 def category_label(col: Column | str) -> Column:
-    """Category names compare case-insensitively: trimmed and lower-cased."""
-    return F.lower(F.trim(_c(col).cast("string")))
+    """Category names compare case-insensitively: trimmed and lower-cased; NULL is ``unknown``."""
+    return F.coalesce(F.lower(F.trim(_c(col).cast("string"))), F.lit("unknown"))
 
 
 def flag_or_false(col: Column | str) -> Column:

@@ -394,6 +394,16 @@ def silver_merge_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     return store.silver()
 
 
+def json_feed_run(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Run the whole job on raw JSON lines, with one category for the run; the published silver table."""
+    from revlake.plans.lakehouse import run_feed
+    from revlake.storage import fresh_dir
+
+    lines = feed_source.parse_feed_lines(feed_lines(spark, data_dir))
+    fields = FeedFields(category_path=None)
+    return run_feed(lines, fresh_dir(spark, "json-run"), REPLAY_RUN.with_source("raw"), lexicon(spark, data_dir), fields=fields).read("silver")
+
+
 def _utc(text: str):
     import datetime as dt
 

@@ -69,8 +69,8 @@ class FeedFields:
     """Names of the source fields the mapping reads.
 
     ``category_path``/``category_root`` take the category from a path column
-    (the folder after ``feeds/``); ``category_literal`` sets one category for
-    the whole feed instead.  ``vote`` names a text field of helpful votes used
+    (the folder after ``feeds/``).  A feed without that column, or read with
+    ``category_path=None``, has one category for the whole run: ``category``.  ``vote`` names a text field of helpful votes used
     when the ``helpful`` array is missing.
     """
 
@@ -87,7 +87,7 @@ class FeedFields:
     vote: str | None = None
     category_path: str | None = "drop_file"
     category_root: str = "feeds"
-    category_literal: str | None = None
+    category: str | None = "electronics"
 
     def required(self) -> tuple[str, ...]:
         return (self.reviewer, self.product, self.text, self.rating, self.review_time)
@@ -144,12 +144,10 @@ def _field(df: DataFrame, name: str | None, kind: str) -> Column:
 def map_to_canonical(df: DataFrame, fields: FeedFields = DEFAULT_FIELDS, carry: Sequence[str] = ()) -> DataFrame:
     """Rename and parse the source fields into canonical columns (one row per input row)."""
     require_columns(df, fields.required())
-    if fields.category_literal is not None:
-        category = F.lit(fields.category_literal)
-    elif fields.category_path and fields.category_path in df.columns:
+    if fields.category_path and fields.category_path in df.columns:
         category = C.folder_after(F.col(fields.category_path), fields.category_root)
     else:
-        category = F.lit(None).cast("string")
+        category = F.lit(fields.category).cast("string")
     vote = _field(df, fields.vote, "vote") if fields.vote else None
     return df.select(
         C.review_key(F.col(fields.reviewer), F.col(fields.product), _field(df, fields.epoch, "epoch"), F.col(fields.text)).alias(

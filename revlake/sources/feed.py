@@ -1,8 +1,8 @@
 """Read review feeds: parsed feed tables, raw JSON files and raw JSON lines.
 
-Raw feeds are JSON lines.  :func:`read_json_feed` reads files with a declared
-schema (no inference pass) and keeps malformed lines in ``_corrupt_record``.
-:func:`parse_feed_lines` does the same for a table of raw lines, strictly: a
+Raw feeds are JSON lines.  :func:`read_json_feed` reads them from files and
+:func:`parse_feed_lines` from a table of lines, both with declared fields (no
+inference pass) and malformed lines kept in ``_corrupt_record``.  Parsing is strict: a
 field of the wrong JSON kind (``"4.0"`` as a string where a number belongs) is
 NULL and marks the line corrupt, single-quoted or truncated lines are corrupt,
 and numbers keep the distinction between integers and other numbers.  It runs
@@ -11,9 +11,10 @@ on Spark's native JSON and VARIANT functions, so parsing stays in the JVM.
 
 from __future__ import annotations
 
+import re
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 from revlake.operators.dedup import ROW_REF
 
@@ -35,23 +36,6 @@ BRONZE_FIELDS = (
     "vote",
 )
 
-FEED_SCHEMA = T.StructType(
-    [
-        T.StructField("reviewerID", T.StringType()),
-        T.StructField("asin", T.StringType()),
-        T.StructField("reviewText", T.StringType()),
-        T.StructField("summary", T.StringType()),
-        T.StructField("overall", T.DoubleType()),
-        T.StructField("helpful", T.ArrayType(T.LongType())),
-        T.StructField("reviewTime", T.StringType()),
-        T.StructField("unixReviewTime", T.LongType()),
-        T.StructField("verified", T.BooleanType()),
-        T.StructField("title", T.StringType()),
-        T.StructField("vote", T.StringType()),
-        T.StructField(CORRUPT, T.StringType()),
-    ]
-)
-
 _INTEGER_SCHEMAS = ("TINYINT", "SMALLINT", "INT", "BIGINT")
 _BLANK = "^[ \\t\\n\\x0B\\f\\r]*$"
 
@@ -60,12 +44,10 @@ def read_review_feed(spark: SparkSession, path: str, landed_col: str = "landed_a
     """A parsed feed table (Parquet) with a stable per-row reference for tie-breaking.
 
     The reference orders copies by landing: among copies tied on every ranking
-    column, the one that landed first (then the earlier row of its file) ranks
-    first, so a later identical re-send never displaces a kept copy.
+    column, the one that landed first ranks first, so a later identical re-send never
+    displaces a kept copy.
     """
-    df = spark.read.parquet(path)
-    df = df.withColumn(ROW_REF, landing_order_ref(F.col(landed_col), F.col("_metadata.file_path"), F.col("_metadata.row_index")))
-    return spread(df)
+    return spread(with_landing_order(spark.read.parquet(path), landed_col))
 
 
 def spread(df: DataFrame, partitions: int | None = None, by: tuple[str, ...] | None = None) -> DataFrame:
@@ -84,27 +66,31 @@ def spread(df: DataFrame, partitions: int | None = None, by: tuple[str, ...] | N
     return df.repartition(target, *keys) if keys else df.repartition(target)
 
 
-def landing_order_ref(landed_at: Column, file_path: Column, row_index: Column) -> Column:
-    """A struct whose maximum is the earliest landed row: negated landing time, negated row index, then the file."""
-    return F.struct(
-        (-F.unix_micros(landed_at)).alias("l"),
-        (-row_index).alias("i"),
-        file_path.alias("f"),
-    )
+def _last_to_first(text: Column) -> Column:
+    """Text that sorts the other way round, by code point; NULL stays NULL."""
+    digits = "0123456789ABCDEF"
+    return F.concat(F.translate(F.hex(text), digits, digits[::-1]), F.lit("G"))
 
 
-def read_json_feed(spark: SparkSession, path: str, schema: T.StructType = FEED_SCHEMA) -> DataFrame:
-    """Read JSON-lines files (plain or compressed) with a declared schema, keeping malformed lines."""
-    return (
-        spark.read.schema(schema)
-        .option("mode", "PERMISSIVE")
-        .option("columnNameOfCorruptRecord", CORRUPT)
-        .option("allowSingleQuotes", "false")
-        .json(path)
-        .withColumn("source_path", F.col("_metadata.file_path"))
+def with_landing_order(feed: DataFrame, landed_col: str = "landed_at") -> DataFrame:
+    """Add the row reference of rows read from files: its maximum is the row that ranks first.
+
+    Rows rank by landing time, landed file and unparsed text, each ascending with NULLs
+    last.  Rows tied on all three are told apart by their place in the files.
+    """
+    text = lambda name: _last_to_first(F.col(name).cast("string")) if name in feed.columns else F.lit(None).cast("string")
+    landed = F.col(landed_col).cast("timestamp") if landed_col in feed.columns else F.lit(None).cast("timestamp")
+    place = F.struct((-F.col("_metadata.row_index")).alias("i"), F.col("_metadata.file_path").alias("f"))
+    return feed.withColumn(
+        ROW_REF, F.struct((-F.unix_micros(landed)).alias("l"), text("drop_file").alias("d"), text(CORRUPT).alias("c"), place["i"].alias("i"), place["f"].alias("f"))
     )
 
 
+def read_json_feed(spark: SparkSession, path: str) -> DataFrame:
+    """Typed review fields from JSON-lines files (plain or compressed), malformed lines kept with their text."""
+    return parse_feed_lines(spark.read.text(path).select(F.col("_metadata.file_path").alias("source_path"), F.col("value").alias("line")))
+
+
 def is_blank(line: Column) -> Column:
     return F.coalesce(line, F.lit("")).rlike(_BLANK)
 
@@ -113,12 +99,14 @@ def parsed_object(line: Column) -> Column:
     """The line as a VARIANT when it is exactly one JSON object, else NULL.
 
     The parser stops after the first value.  Text behind it shows when the line stands
-    inside an array, unless it closes that array, and then it breaks an object.
+    inside an array, unless it closes that array; lines that may do so are parsed again
+    as the value of an object, which such text breaks.
     """
-    listed = F.try_parse_json(F.concat(F.lit("["), line, F.lit("]")))
-    held = F.try_parse_json(F.concat(F.lit('{"line":'), line, F.lit("}")))
-    alone = listed.isNotNull() & F.variant_get(listed, "$[1]", "variant").isNull() & held.isNotNull()
-    return F.when(F.ltrim(line, F.lit(" \t\n\x0b\f\r")).startswith("{") & alone, F.try_parse_json(line))
+    closes = line.rlike(r"\}[ \t\n\x0B\f\r]*\]")
+    whole = ~closes | F.try_parse_json(F.concat(F.lit('{"line":'), line, F.lit("}"))).isNotNull()
+    alone = lambda listed: F.when(F.variant_get(listed, "$[1]", "variant").isNull() & whole, F.variant_get(listed, "$[0]", "variant"))
+    listed = F.when(F.ltrim(line, F.lit(" \t\n\x0b\f\r")).startswith("{"), F.try_parse_json(F.concat(F.lit("["), line, F.lit("]"))))
+    return F.get(F.transform(F.array(listed), alone), F.lit(0))
 
 
 def value_kind(schema: Column, raw: Column) -> Column:
@@ -218,12 +206,12 @@ def boolean_flag_violations(lines: DataFrame, field: str = "verified", line_col:
     from revlake.operators.rules import boolean_text_ok
 
     line = F.col(line_col)
-    v = parsed_object(line)
-    staged = lines.select(*keys, v.alias("v"), F.from_json(line, "map<string,string>").alias("r")).filter(F.col("v").isNotNull())
-    sub = F.variant_get(F.col("v"), f"$.{field}", "variant")
-    schema = F.schema_of_variant(sub)
-    raw = F.try_element_at(F.col("r"), F.lit(field))
-    kind = value_kind(schema, raw)
-    return staged.select(*keys, kind.alias("kind"), raw.alias("verified_text")).filter(
-        F.col("kind").isNotNull() & (F.col("kind") != "null") & (F.col("kind") != "boolean") & ~boolean_text_ok(F.col("verified_text"))
-    ).drop("kind")
+    objects = lines.select(*keys, line.alias("__line"), parsed_object(line).alias("v"), F.from_json(line, "map<string,string>").alias("r")).filter(F.col("v").isNotNull())
+    value = F.variant_get(F.col("v"), f"$.{field}", "variant")
+    text = F.try_element_at(F.col("r"), F.lit(field))
+    kind = value_kind(F.schema_of_variant(value), text)
+    # The parser writes numbers its own way; the line has the digits as they were given.
+    written = F.regexp_extract_all(F.col("__line"), F.lit(f'"{re.escape(field)}"\\s*:\\s*(-?[0-9][0-9.eE+-]*)'), F.lit(1))
+    number = F.get(F.filter(written, lambda x: x.try_cast("double") == text.try_cast("double")), F.lit(0))
+    text = F.when(kind.isin("integer", "number"), F.coalesce(number, text)).otherwise(text)
+    return objects.filter(~kind.isin("null", "boolean")).select(*keys, text.alias("verified_text")).filter(~boolean_text_ok(F.col("verified_text")))

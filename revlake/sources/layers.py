@@ -1,15 +1,10 @@
-"""Storage layers of a run: lineage, layer projections, writers and readers.
-
-Layers are Parquet directories addressed by path, so any Spark-supported URI
-works.  Writers overwrite; a rerun with the same settings replaces a partial
-output with equal content.
-"""
+"""Layers of a run: lineage, the columns of silver and quarantine, and views for reports."""
 
 from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from revlake.operators.conform import CANONICAL_COLUMNS
@@ -55,18 +50,6 @@ def quarantine_rows(classified: DataFrame, settings: RunSettings) -> DataFrame:
     return _project(stamp_lineage(rejected, settings), QUARANTINE_COLUMNS)
 
 
-def write_layer(df: DataFrame, path: str, partition_by: Sequence[str] = ()) -> None:
-    """Overwrite a Parquet layer at ``path``."""
-    writer = df.write.mode("overwrite")
-    if partition_by:
-        writer = writer.partitionBy(*partition_by)
-    writer.parquet(path)
-
-
-def read_layer(spark: SparkSession, path: str) -> DataFrame:
-    return spark.read.parquet(path)
-
-
 def register_views(tables: dict[str, DataFrame]) -> None:
     """Register each table as a temporary view under its name, for SQL reports."""
     for name, df in tables.items():

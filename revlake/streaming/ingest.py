@@ -23,10 +23,9 @@ from revlake.functions.conform import utc_date
 from revlake.functions.sentiment import Lexicon
 from revlake.functions.themes import DEFAULT_THEMES
 from revlake.operators import marts
-from revlake.operators.dedup import ROW_REF
 from revlake.plans.incremental import PARTITION_COLUMNS, FeedStore, merge_commit
 from revlake.settings import RunSettings
-from revlake.sources.feed import landing_order_ref
+from revlake.sources.feed import with_landing_order
 
 
 def feed_stream(spark: SparkSession, landing_dir: str, schema: T.StructType, files_per_batch: int = 1) -> DataFrame:
@@ -37,9 +36,7 @@ def feed_stream(spark: SparkSession, landing_dir: str, schema: T.StructType, fil
         .option("latestFirst", "false")
         .parquet(landing_dir)
     )
-    return stream.withColumn(
-        ROW_REF, landing_order_ref(F.col("landed_at"), F.col("_metadata.file_path"), F.col("_metadata.row_index"))
-    )
+    return with_landing_order(stream)
 
 
 def refresh_daily_metrics(store: FeedStore, commit: int, daily_path: str) -> None:

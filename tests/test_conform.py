@@ -117,7 +117,7 @@ def test_absent_optional_fields_act_as_null(spark):
     df = spark.createDataFrame(
         [("U1", "B1", "Nice", 4.0, "10 02, 2016")], "reviewerID string, asin string, reviewText string, overall double, reviewTime string"
     )
-    row = conform(df, FeedFields(category_literal="Electronics ")).collect()[0]
+    row = conform(df, FeedFields(category="Electronics ")).collect()[0]
     assert row.product_title == "unknown" and row.helpful_votes == 0 and row.review_title == ""
     assert row.verified_purchase is False and row.category == "electronics"
 

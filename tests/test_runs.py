@@ -6,16 +6,14 @@ import pytest
 from pyspark.sql import functions as F
 
 from revlake import jobs
+from revlake.operators.conform import FeedFields
 from revlake.operators.rules import GateError
 from revlake.plans import incremental, lakehouse
 from revlake.settings import REPLAY_RUN
+from revlake.sources.versions import TableVersions
 from tests.conftest import data_dir
 
 
-def table_rows(spark, path):
-    return spark.read.parquet(path)
-
-
 def test_lakehouse_run_writes_nine_tables(spark, scratch):
     folder = data_dir("sf0.001")
     counts = {
@@ -27,7 +25,7 @@ def test_lakehouse_run_writes_nine_tables(spark, scratch):
     assert len(counts) == 9
     assert counts["bronze"] == counts["silver"] + counts["quarantine"] == 1000
     assert counts["fact_reviews"] == counts["silver"] == jobs.silver_reviews(spark, folder).count()
-    stored = spark.read.parquet(os.path.join(scratch, "silver"))
+    stored = TableVersions(spark, scratch).read("silver")
     assert stored.exceptAll(jobs.silver_reviews(spark, folder)).count() == 0
     assert spark.table("daily_review_metrics").count() == counts["daily_review_metrics"]
 
@@ -37,10 +35,37 @@ def test_rerun_gives_equal_tables(spark, scratch):
     feed_path = jobs.table_path(folder, "review_feed")
     lex = jobs.lexicon(spark, folder)
     lakehouse.run_lakehouse(spark, feed_path, scratch, REPLAY_RUN, lex)
-    first = {name: table_rows(spark, p).collect() for name, p in lakehouse.LakehousePaths(scratch).all_tables().items()}
     lakehouse.run_lakehouse(spark, feed_path, scratch, REPLAY_RUN, lex)
-    for name, path in lakehouse.LakehousePaths(scratch).all_tables().items():
-        assert sorted(map(tuple, table_rows(spark, path).collect()), key=repr) == sorted(map(tuple, first[name]), key=repr), name
+    before, after = TableVersions(spark, scratch, at=0), TableVersions(spark, scratch)
+    assert (before.version(), after.version(), set(after.files())) == (0, 1, set(lakehouse.TABLES))
+    for name in lakehouse.TABLES:
+        assert sorted(map(tuple, before.read(name).collect()), key=repr) == sorted(map(tuple, after.read(name).collect()), key=repr), name
+
+
+def test_a_stopped_run_leaves_the_version_before(spark, scratch, monkeypatch):
+    folder = data_dir("sf0.001")
+    feed, lex = jobs.review_feed(spark, folder).limit(300), jobs.lexicon(spark, folder)
+    tables = lakehouse.run_feed(feed, scratch, REPLAY_RUN, lex)
+    before = tables.files()
+    write = TableVersions.write
+
+    def stopped(self, name, *args):
+        if name == "daily_review_metrics":
+            raise RuntimeError("made-up stop between two tables")
+        return write(self, name, *args)
+
+    monkeypatch.setattr(TableVersions, "write", stopped)
+    with pytest.raises(RuntimeError):
+        lakehouse.rescore_silver(spark, scratch, REPLAY_RUN, lex)
+    assert tables.files() == before
+    monkeypatch.setattr(TableVersions, "write", write)
+    # A version whose list of files is not complete does not count either.
+    os.makedirs(os.path.join(scratch, "versions", "1"))
+    assert tables.version() == 0
+    silver = tables.read("silver")
+    rescored = lakehouse.rescore_silver(spark, scratch, REPLAY_RUN, lex)
+    assert tables.version() == 2
+    assert rescored.exceptAll(silver).isEmpty() and silver.exceptAll(rescored).isEmpty()
 
 
 def test_json_feed_without_title(spark, scratch):
@@ -51,19 +76,36 @@ def test_json_feed_without_title(spark, scratch):
         fh.write('{"reviewerID": "RVA77", "asin": "KETTLE9", "reviewText": "Boils fast, lid sticks", "overall": 4.0, "helpful": [8, 11], "reviewTime": "03 9, 2018", "unixReviewTime": 1520553600, "summary": "Mostly fine"}\n')
         fh.write('{"reviewerID": "RVB12", "asin": "LAMP4", "reviewText": "Bulb died on day two", "overall": 2, "reviewTime": "12 30, 2019", "unixReviewTime": 1577664000, "summary": "Dim"}\n')
         fh.write("not json at all\n")
-    from revlake.operators.conform import FeedFields
-
     out = os.path.join(scratch, "out")
     lex = jobs.lexicon(spark, data_dir("sf0.001"))
     counts = {
         r.table_name: r.row_count
         for r in lakehouse.run_lakehouse(
-            spark, path, out, REPLAY_RUN, lex, fields=FeedFields(category_literal="electronics"), feed_format="json"
+            spark, path, out, REPLAY_RUN, lex, feed_format="json"
         ).collect()
     }
     assert counts["bronze"] == 3 and counts["silver"] == 2 and counts["quarantine"] == 1
-    titles = {r.product_title for r in spark.read.parquet(os.path.join(out, "silver")).collect()}
-    assert titles == {"unknown"}
+    assert {(r.product_title, r.category) for r in TableVersions(spark, out).read("silver").collect()} == {("unknown", "electronics")}
+
+
+def test_json_run_keeps_bad_lines_and_names_one_category(spark, scratch):
+    # Made-up review lines, the last two with text behind the object.
+    line = '{"reviewerID": "RVC%d", "asin": "MUG1", "reviewText": "Keeps tea warm", "overall": 5, "reviewTime": "01 2, 2020"}'
+    lines = [line % 1, line % 2, line % 3 + " trailing", line % 4 + line % 5]
+    path = os.path.join(scratch, "raw")
+    spark.createDataFrame([(text,) for text in lines], "value string").coalesce(1).write.text(path)
+    lex = jobs.lexicon(spark, data_dir("sf0.001"))
+    for category, expected in (("electronics", "electronics"), (" Toys", "toys"), (None, "unknown")):
+        tables = lakehouse.run_feed(lakehouse.read_raw_feed(spark, path, "json"), os.path.join(scratch, expected), REPLAY_RUN, lex, fields=FeedFields(category=category))
+        assert [(r.user_id, r.category) for r in tables.read("silver").orderBy("user_id").collect()] == [("RVC1", expected), ("RVC2", expected)]
+        assert {r._corrupt_record for r in tables.read("quarantine").collect()} == set(lines[2:])
+        assert {r.total_reviews for r in tables.read("daily_review_metrics").collect()} == {2}
+
+
+def test_json_feed_run_balances(spark):
+    silver = jobs.json_feed_run(spark, data_dir("sf0.001")).collect()
+    assert silver and {r.category for r in silver} == {"electronics"}
+    assert len({r.review_id for r in silver}) == len(silver)
 
 
 def test_incremental_load_picks_up_drops_that_arrive_later(spark, scratch):
