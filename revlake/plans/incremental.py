@@ -1,35 +1,25 @@
 """Incremental loading: merge landed drops into stored silver, restartably.
 
-The store under one root holds:
+The store keeps three tables that change together (:class:`TableVersions`):
 
-``latest/``
+``latest``
     The current latest copy of every review id, accepted or not, with its
-    enrichment, ``rejection_reason`` and lineage, partitioned by
+    enrichment, ``rejection_reason`` and lineage, laid out in a folder for each
     ``review_year`` and ``review_month``.  Silver is its accepted rows.
-``displaced/commit=<n>/``
-    Copies that lost their place in commit ``n`` (``duplicate_review_id``).
-    Quarantine is these plus the rejected rows of ``latest``.
-``commits/commit=<n>/``
-    The drops applied by commit ``n``, with their landing times; later loads skip them.
-``_staging/commit=<n>/``
-    The prepared result of commit ``n`` and a ready marker.
-
-A commit merges new feed rows with the stored latest copies of the same review
-ids only (a semi-join on the touched ids), ranks them under the batch rules and
-rewrites just the touched ``(review_year, review_month)`` partitions with a
-dynamic partition overwrite.  It is prepared in staging first, marked ready,
-then applied and finally logged, so stopping at any point and rerunning gives
-the same final tables as one uninterrupted run: an unready commit is prepared
-again from untouched state, and a ready one is re-applied, which is idempotent.
-
-A partition that a commit empties keeps one placeholder row (NULL
-``review_id``), which readers drop, so no stored folder ever has to be deleted.
+``displaced``
+    Copies that lost their place (``duplicate_review_id``).  Quarantine is these
+    plus the rejected rows of ``latest``.
+``commits``
+    The drops that each commit applied, with their landing times.
+
+A commit merges new feed rows with the stored latest copies of the same review ids,
+ranks them under the batch rules and writes only the files anew that hold one of these
+ids.  The three tables then change at once, so stopping at any point and rerunning gives
+the same final tables as one uninterrupted run.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterable
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -41,152 +31,32 @@ from revlake.operators.rules import DUPLICATE, classify
 from revlake.plans.review_flow import CARRIED, conformed_feed
 from revlake.settings import RunSettings
 from revlake.sources.layers import QUARANTINE_COLUMNS, SILVER_COLUMNS, stamp_lineage
+from revlake.sources.versions import TableVersions
 
 PARTITION_COLUMNS = ("review_year", "review_month")
 STATE_COLUMNS = tuple(dict.fromkeys(QUARANTINE_COLUMNS + (ROW_REF, "drop_file", "landed_at")))
 
 
-def path_exists(spark: SparkSession, path: str) -> bool:
-    """Whether ``path`` exists, through the Hadoop file system of the session."""
-    jvm = spark.sparkContext._jvm
-    hpath = jvm.org.apache.hadoop.fs.Path(path)
-    fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    return fs.exists(hpath)
-
-
 class FeedStore:
-    """The folders of one incrementally loaded store."""
+    """The tables of one incrementally loaded store."""
 
     def __init__(self, spark: SparkSession, root: str):
         self.spark = spark
-        self.root = root.rstrip("/")
-
-    def path(self, *parts: str) -> str:
-        return "/".join([self.root, *parts])
-
-    def staging(self, commit: int, part: str) -> str:
-        return self.path("_staging", f"commit={commit}", part)
-
-    def latest(self) -> DataFrame | None:
-        if not path_exists(self.spark, self.path("latest")):
-            return None
-        return self.spark.read.parquet(self.path("latest")).filter(F.col("review_id").isNotNull())
-
-    def displaced(self) -> DataFrame | None:
-        if not path_exists(self.spark, self.path("displaced")):
-            return None
-        return self.spark.read.parquet(self.path("displaced")).drop("commit")
-
-    def applied_drops(self) -> DataFrame | None:
-        if not path_exists(self.spark, self.path("commits")):
-            return None
-        return self.spark.read.parquet(self.path("commits"))
+        self.tables = TableVersions(spark, root)
 
     def is_committed(self, commit: int) -> bool:
-        return path_exists(self.spark, self.path("commits", f"commit={commit}", "_SUCCESS"))
+        return bool(self.tables.files()) and not self.tables.read("commits").where(F.col("commit") == commit).isEmpty()
 
     def next_commit(self) -> int:
-        """The first commit number that is not applied yet."""
-        commit = 0
-        while self.is_committed(commit):
-            commit += 1
-        return commit
+        """The number after the last commit's."""
+        return self.tables.read("commits").agg(F.max("commit")).first()[0] + 1 if self.tables.files() else 0
 
     def silver(self) -> DataFrame:
-        latest = self.latest()
-        return latest.filter(F.col("rejection_reason").isNull()).select(*SILVER_COLUMNS)
+        return self.tables.read("latest").filter(F.col("rejection_reason").isNull()).select(*SILVER_COLUMNS)
 
     def quarantine(self) -> DataFrame:
-        latest = self.latest()
-        rejected = latest.filter(F.col("rejection_reason").isNotNull()).select(*QUARANTINE_COLUMNS)
-        displaced = self.displaced()
-        if displaced is None:
-            return rejected
-        return rejected.unionByName(displaced.select(*QUARANTINE_COLUMNS))
-
-
-def _null_safe_join(left: DataFrame, right: DataFrame, cols: Iterable[str], how: str) -> DataFrame:
-    cond = None
-    for c in cols:
-        one = left[c].eqNullSafe(right[c])
-        cond = one if cond is None else (cond & one)
-    return left.join(right, cond, how)
-
-
-def _to_state(df: DataFrame) -> DataFrame:
-    present = set(df.columns)
-    return df.select(*[F.col(c) if c in present else F.lit(None).alias(c) for c in STATE_COLUMNS])
-
-
-def _placeholder(parts: DataFrame, like: DataFrame) -> DataFrame:
-    """One all-NULL row (besides the partition values) per partition, typed like ``like``."""
-    types = dict(like.dtypes)
-    return parts.select(
-        *[F.col(c) if c in PARTITION_COLUMNS else F.lit(None).cast(types[c]).alias(c) for c in like.columns]
-    )
-
-
-def prepare_commit(
-    store: FeedStore,
-    commit: int,
-    new_feed: DataFrame,
-    lexicon: Lexicon,
-    settings: RunSettings,
-    themes=DEFAULT_THEMES,
-) -> None:
-    """Stage the merge of ``new_feed`` into the store and mark it ready."""
-    spark = store.spark
-    new = conformed_feed(new_feed).select(*CANONICAL_COLUMNS, *CARRIED)
-    touched_ids = new.select("review_id").distinct()
-    latest = store.latest()
-
-    if latest is None:
-        candidates = new
-    else:
-        old = latest.join(touched_ids, "review_id", "left_semi").select(*CANONICAL_COLUMNS, *CARRIED)
-        candidates = new.unionByName(old)
-
-    classified = stamp_lineage(classify(candidates, lexicon, settings, themes), settings)
-    # Classify once: the partition rewrite and the displaced rows both read the staged result.
-    _to_state(classified).write.mode("overwrite").parquet(store.staging(commit, "classified"))
-    classified = spark.read.parquet(store.staging(commit, "classified"))
-    winners = _to_state(classified.filter(F.col("rejection_reason").isNull() | (F.col("rejection_reason") != DUPLICATE)))
-    losers = _to_state(classified.filter(F.col("rejection_reason") == DUPLICATE))
-
-    if latest is None:
-        parts_content = winners
-    else:
-        old_parts = latest.join(touched_ids, "review_id", "left_semi").select(*PARTITION_COLUMNS)
-        touched_parts = old_parts.unionByName(winners.select(*PARTITION_COLUMNS)).distinct()
-        kept = _null_safe_join(latest, touched_parts, PARTITION_COLUMNS, "left_semi").join(touched_ids, "review_id", "left_anti")
-        content = _to_state(kept).unionByName(winners)
-        emptied = _null_safe_join(touched_parts, content.select(*PARTITION_COLUMNS).distinct(), PARTITION_COLUMNS, "left_anti")
-        parts_content = content.unionByName(_placeholder(emptied, content))
-
-    parts_content.write.mode("overwrite").partitionBy(*PARTITION_COLUMNS).parquet(store.staging(commit, "latest"))
-    losers.write.mode("overwrite").parquet(store.staging(commit, "displaced"))
-    new_feed.select("drop_file", "landed_at").distinct().withColumn("commit", F.lit(commit)).write.mode("overwrite").parquet(
-        store.staging(commit, "drops")
-    )
-    spark.range(1).write.mode("overwrite").parquet(store.staging(commit, "ready"))
-
-
-def apply_commit(store: FeedStore, commit: int) -> None:
-    """Apply a ready commit: overwrite touched partitions, store displaced rows, then log the drops."""
-    spark = store.spark
-    parts = spark.read.parquet(store.staging(commit, "latest"))
-    (
-        parts.write.mode("overwrite")
-        .option("partitionOverwriteMode", "dynamic")
-        .partitionBy(*PARTITION_COLUMNS)
-        .parquet(store.path("latest"))
-    )
-    spark.read.parquet(store.staging(commit, "displaced")).write.mode("overwrite").parquet(
-        store.path("displaced", f"commit={commit}")
-    )
-    spark.read.parquet(store.staging(commit, "drops")).drop("commit").write.mode("overwrite").parquet(
-        store.path("commits", f"commit={commit}")
-    )
+        rejected = self.tables.read("latest").filter(F.col("rejection_reason").isNotNull())
+        return rejected.select(*QUARANTINE_COLUMNS).unionByName(self.tables.read("displaced").select(*QUARANTINE_COLUMNS))
 
 
 def merge_commit(
@@ -200,9 +70,29 @@ def merge_commit(
     """Merge one batch of feed rows as commit ``commit``; returns False if it was already applied."""
     if store.is_committed(commit):
         return False
-    if not path_exists(store.spark, store.staging(commit, "ready") + "/_SUCCESS"):
-        prepare_commit(store, commit, new_feed, lexicon, settings, themes)
-    apply_commit(store, commit)
+    tables, first = store.tables, not store.tables.files()
+    candidates = conformed_feed(new_feed).select(*CANONICAL_COLUMNS, *CARRIED)
+    touched = candidates.select("review_id").distinct()
+    if not first:
+        held = tables.read("latest").join(touched, "review_id", "left_semi")
+        candidates = candidates.unionByName(held.select(*CANONICAL_COLUMNS, *CARRIED))
+
+    # Classify once: the new latest copies and the displaced ones both read the written result.
+    classified = stamp_lineage(classify(candidates, lexicon, settings, themes), settings).select(*STATE_COLUMNS)
+    classified = tables.read_files(tables.write("classified", classified))
+    displaced = F.coalesce(F.col("rejection_reason") == DUPLICATE, F.lit(False))
+    winners, losers = classified.filter(~displaced), classified.filter(displaced)
+    drops = new_feed.select("drop_file", "landed_at").distinct().withColumn("commit", F.lit(commit).cast("long"))
+    # A commit without rows is on record too.
+    drops = drops.unionByName(store.spark.createDataFrame([(None, None, commit)], drops.schema))
+
+    added = {"displaced": tables.write("displaced", losers), "commits": tables.write("commits", drops)}
+    if first:
+        tables.publish(added | {"latest": tables.write("latest", winners, PARTITION_COLUMNS)})
+    else:
+        before = tables.files()
+        latest = tables.replace("latest", classified.select("review_id").distinct(), winners, PARTITION_COLUMNS)
+        tables.publish({name: before[name] + files for name, files in added.items()} | {"latest": latest})
     return True
 
 
@@ -220,30 +110,21 @@ def load_incremental(
     settings: RunSettings,
     unit: str = "month",
     themes=DEFAULT_THEMES,
-    landed_col: str = "landed_at",
     stop_after: int | None = None,
 ) -> FeedStore:
     """Load what the store does not hold yet, in landing order, one commit per landing period.
 
     New work is every (drop, landing time) that no commit has logged, whichever
     period it belongs to, so the same call resumes a stopped load and picks up
-    drops that arrived since, early or late.  Commits are numbered as they come;
-    one that was prepared before a stop is applied first.  ``stop_after`` ends
-    the call after that many new commits.
+    drops that arrived since, early or late.  ``stop_after`` ends the call after
+    that many new commits.
     """
     store = FeedStore(spark, store_root)
+    if store.tables.files():
+        feed = feed.join(store.tables.read("commits").select("drop_file", "landed_at"), ["drop_file", "landed_at"], "left_anti")
     commit = store.next_commit()
-    if path_exists(spark, store.staging(commit, "ready") + "/_SUCCESS"):
-        apply_commit(store, commit)
-        commit += 1
-    applied = store.applied_drops()
-    if applied is not None:
-        logged = applied.select("drop_file", F.col("landed_at").alias(landed_col))
-        feed = feed.join(logged, ["drop_file", landed_col], "left_anti")
-    for start in landing_periods(feed, unit, landed_col)[:stop_after]:
-        batch = feed.filter(F.date_trunc(unit, F.col(landed_col)) == F.lit(start))
-        merge_commit(store, commit, batch, lexicon, settings, themes)
-        commit += 1
+    for number, start in enumerate(landing_periods(feed, unit)[:stop_after], commit):
+        merge_commit(store, number, feed.filter(F.date_trunc(unit, F.col("landed_at")) == F.lit(start)), lexicon, settings, themes)
     return store
 
 

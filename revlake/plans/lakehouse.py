@@ -29,6 +29,7 @@ from revlake.functions.sentiment import Lexicon, with_sentiment
 from revlake.functions.themes import DEFAULT_THEMES
 from revlake.operators import marts, rules
 from revlake.operators.conform import DEFAULT_FIELDS, FeedFields, require_columns
+from revlake.operators.dedup import ROW_REF
 from revlake.plans.review_flow import classified_reviews
 from revlake.settings import RunSettings
 from revlake.sources import feed as feed_source
@@ -89,7 +90,7 @@ def run_feed(
     """Run the whole job on parsed feed rows and publish the nine tables under ``output_root``."""
     require_columns(raw, fields.required())
     tables = TableVersions(raw.sparkSession, output_root)
-    written = {"bronze": tables.write("bronze", stamp_lineage(raw, settings))}
+    written = {"bronze": tables.write("bronze", stamp_lineage(raw.drop(ROW_REF), settings))}
     classified = classified_reviews(read_bronze(tables, written["bronze"]), lexicon, settings, fields, themes)
     staged = tables.read_files(tables.write("classified", classified))
 

@@ -7,9 +7,8 @@ commit id, so a batch replayed after a restart is recognised and applied only
 once, and the stream's checkpoint records which files were consumed.  Together
 they give exactly-once silver and quarantine across restarts.
 
-Optionally the daily per-category metrics are kept current: after each batch
-only the ``(review_year, review_month)`` partitions the batch touched are
-recomputed from stored silver and overwritten.
+Optionally the daily per-category metrics are kept current: after each batch only the
+months that changed are recomputed from stored silver.
 """
 
 from __future__ import annotations
@@ -23,9 +22,10 @@ from revlake.functions.conform import utc_date
 from revlake.functions.sentiment import Lexicon
 from revlake.functions.themes import DEFAULT_THEMES
 from revlake.operators import marts
-from revlake.plans.incremental import PARTITION_COLUMNS, FeedStore, merge_commit
+from revlake.plans.incremental import FeedStore, merge_commit
 from revlake.settings import RunSettings
 from revlake.sources.feed import with_landing_order
+from revlake.sources.versions import TableVersions
 
 
 def feed_stream(spark: SparkSession, landing_dir: str, schema: T.StructType, files_per_batch: int = 1) -> DataFrame:
@@ -39,33 +39,29 @@ def feed_stream(spark: SparkSession, landing_dir: str, schema: T.StructType, fil
     return with_landing_order(stream)
 
 
-def refresh_daily_metrics(store: FeedStore, commit: int, daily_path: str) -> None:
-    """Recompute the daily metrics of the months commit ``commit`` touched and overwrite them."""
-    spark = store.spark
-    touched = spark.read.parquet(store.staging(commit, "latest")).select(*PARTITION_COLUMNS).distinct()
-    silver = store.silver()
-    months = silver.join(touched, list(PARTITION_COLUMNS), "left_semi")
-    daily = marts.daily_review_metrics(months).withColumns(
-        {"review_year": F.year("review_date"), "review_month": F.month("review_date")}
-    )
-    # Months left without reviews keep one placeholder row so the overwrite clears them.
-    present = daily.select(*PARTITION_COLUMNS).distinct()
-    empty = touched.join(present, list(PARTITION_COLUMNS), "left_anti")
-    types = dict(daily.dtypes)
-    placeholders = empty.select(
-        *[F.col(c) if c in PARTITION_COLUMNS else F.lit(None).cast(types[c]).alias(c) for c in daily.columns]
-    )
-    (
-        daily.unionByName(placeholders)
-        .write.mode("overwrite")
-        .option("partitionOverwriteMode", "dynamic")
-        .partitionBy(*PARTITION_COLUMNS)
-        .parquet(daily_path)
-    )
+def refresh_daily_metrics(store: FeedStore, daily_path: str) -> None:
+    """Bring the daily metrics in line with stored silver, month by month.
+
+    A month is computed again if files of the store hold reviews of it that the metrics
+    were not computed from yet, or no longer do.
+    """
+    daily = TableVersions(store.spark, daily_path)
+    known = daily.files()
+    latest = store.tables.files()["latest"]
+    if not known:
+        daily.publish({"daily": daily.write("daily", marts.daily_review_metrics(store.silver())), "sources": latest})
+        return
+    changed = sorted(set(latest) ^ set(known["sources"]))
+    if changed:
+        month = F.trunc("review_date", "month").alias("month")
+        months = store.tables.read_files(changed).select(month).distinct()
+        silver = store.silver().withColumn("month", month).join(months, "month", "left_semi")
+        days = daily.read("daily").select("review_date", "category", month).join(months, "month", "left_semi").select("review_date", "category")
+        daily.publish({"daily": daily.replace("daily", days, marts.daily_review_metrics(silver)), "sources": latest})
 
 
 def read_daily_metrics(spark: SparkSession, daily_path: str) -> DataFrame:
-    return spark.read.parquet(daily_path).filter(F.col("review_date").isNotNull()).drop(*PARTITION_COLUMNS)
+    return TableVersions(spark, daily_path).read("daily")
 
 
 def start_ingest(
@@ -88,7 +84,7 @@ def start_ingest(
         merge_commit(store, batch_id, batch, lexicon, settings, themes)
         if daily_path is not None:
             # Recomputed from stored silver, so a replayed batch refreshes the same months again.
-            refresh_daily_metrics(store, batch_id, daily_path)
+            refresh_daily_metrics(store, daily_path)
 
     writer = feed_stream(spark, landing_dir, schema, files_per_batch).writeStream.foreachBatch(merge_batch)
     writer = writer.option("checkpointLocation", checkpoint_dir)
@@ -98,11 +94,8 @@ def start_ingest(
 
 def quality_by_landing_day(store: FeedStore) -> DataFrame:
     """Feed rows per (landing day, outcome) over the store: accepted or the final rejection reason."""
-    latest = store.latest().select("landed_at", "rejection_reason")
-    rows = latest
-    displaced = store.displaced()
-    if displaced is not None:
-        rows = rows.unionByName(displaced.select("landed_at", "rejection_reason"))
+    rows = store.tables.read("latest").select("landed_at", "rejection_reason")
+    rows = rows.unionByName(store.tables.read("displaced").select("landed_at", "rejection_reason"))
     return rows.groupBy(
         utc_date(F.col("landed_at")).alias("landing_date"),
         F.coalesce(F.col("rejection_reason"), F.lit("accepted")).alias("outcome"),

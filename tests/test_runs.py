@@ -147,22 +147,28 @@ def test_incremental_load_equals_batch_and_survives_restart(spark, scratch):
     batch_q = jobs.quarantine_reviews(spark, folder).select("review_id", "rejection_reason")
     inc_q = store.quarantine().select("review_id", "rejection_reason")
     assert inc_q.exceptAll(batch_q).count() == 0 and batch_q.exceptAll(inc_q).count() == 0
-    # A prepared but unapplied commit is applied once on restart.
+    # A commit is applied once.
     assert incremental.merge_commit(store, 0, feed.limit(0), lex, REPLAY_RUN) is False
 
 
-def test_partial_commit_is_reapplied_idempotently(spark, scratch):
+def test_a_stopped_commit_changes_nothing_until_it_is_repeated(spark, scratch, monkeypatch):
     folder = data_dir("sf0.001")
     feed = jobs.review_feed(spark, folder)
     lex = jobs.lexicon(spark, folder)
     store = incremental.FeedStore(spark, scratch)
-    first = feed.filter(F.col("landed_at") < F.lit("2024-07-01").cast("timestamp"))
-    rest = feed.filter(F.col("landed_at") >= F.lit("2024-07-01").cast("timestamp"))
+    middle = F.lit("2024-07-01").cast("timestamp")
+    first, rest = feed.filter(F.col("landed_at") < middle), feed.filter(F.col("landed_at") >= middle)
     incremental.merge_commit(store, 0, first, lex, REPLAY_RUN)
-    incremental.prepare_commit(store, 1, rest, lex, REPLAY_RUN)
-    # A stop after the partitions were overwritten: applying the staged commit again changes nothing.
-    incremental.apply_commit(store, 1)
-    incremental.apply_commit(store, 1)
+    before = store.silver().collect()
+
+    def stopped(*_):
+        raise RuntimeError("made-up stop before the new tables count")
+
+    with monkeypatch.context() as patch, pytest.raises(RuntimeError):
+        patch.setattr(TableVersions, "publish", stopped)
+        incremental.merge_commit(store, 1, rest, lex, REPLAY_RUN)
+    assert sorted(store.silver().collect()) == sorted(before)
+    assert incremental.merge_commit(store, 1, rest, lex, REPLAY_RUN) is True
     assert incremental.merge_commit(store, 1, rest, lex, REPLAY_RUN) is False
     batch_silver = jobs.silver_reviews(spark, folder)
     assert store.silver().exceptAll(batch_silver).count() == 0 and batch_silver.exceptAll(store.silver()).count() == 0
