@@ -404,6 +404,52 @@ def json_feed_run(spark: SparkSession, data_dir: str) -> DataFrame:
     return run_feed(lines, fresh_dir(spark, "json-run"), REPLAY_RUN.with_source("raw"), lexicon(spark, data_dir), fields=fields).read("silver")
 
 
+def _published(spark: SparkSession, data_dir: str, feed: DataFrame):
+    from revlake.plans.lakehouse import run_feed
+    from revlake.storage import fresh_dir
+
+    return run_feed(feed, fresh_dir(spark, "lakehouse"), REPLAY_RUN, lexicon(spark, data_dir))
+
+
+def incremental_gold_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Bring gold tables built from the first half of 2024 in line with the whole feed; what changed in each."""
+    from revlake.plans import corrections
+    from revlake.sources.versions import TableVersions
+    from revlake.storage import fresh_dir
+
+    early = review_feed(spark, data_dir).filter(F.col("landed_at") < F.lit(_utc(MERGE_CUTOFF)))
+    tables = TableVersions(spark, fresh_dir(spark, "gold-refresh"))
+    corrections.publish_silver(tables, silver_and_quarantine(classified_reviews(early, lexicon(spark, data_dir), REPLAY_RUN), REPLAY_RUN)[0])
+    before = TableVersions(spark, tables.root, at=tables.version())
+    corrections.publish_silver(tables, _silver(spark, data_dir))
+    return corrections.gold_changes(before, tables)
+
+
+def drop_file_rollback(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Withdraw the files that landed in September 2024 from a published run; the reviews that changed."""
+    from revlake.plans import corrections
+    from revlake.sources.versions import TableVersions
+
+    feed = spark.read.parquet(table_path(data_dir, FEED_TABLE))
+    tables = _published(spark, data_dir, feed)
+    before = TableVersions(spark, tables.root, at=tables.version())
+    landed = feed.groupBy("drop_file").agg(F.min("landed_at").alias("landed"))
+    faulty = landed.filter((F.col("landed") >= F.lit(_utc("2024-09-01"))) & (F.col("landed") < F.lit(_utc("2024-10-01"))))
+    corrections.withdraw(tables, faulty.select("drop_file"), REPLAY_RUN, lexicon(spark, data_dir))
+    return corrections.silver_changes(before, tables)
+
+
+def reviewer_erasure(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Erase the reviewers whose id ends in 7 from every layer of a published run; row counts before and after."""
+    from revlake.plans import corrections
+    from revlake.sources.versions import TableVersions
+
+    tables = _published(spark, data_dir, spark.read.parquet(table_path(data_dir, FEED_TABLE)))
+    before = TableVersions(spark, tables.root, at=tables.version())
+    corrections.withdraw(tables, F.col("reviewerID").endswith("7"), REPLAY_RUN, lexicon(spark, data_dir))
+    return corrections.count_changes(before, tables)
+
+
 def _utc(text: str):
     import datetime as dt
 

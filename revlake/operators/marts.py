@@ -30,14 +30,16 @@ FACT_COLUMNS = (
 
 PRODUCT_KEYS = ("product_id", "product_title", "category")
 
-GOLD_TABLES = (
-    "fact_reviews",
-    "dim_products",
-    "daily_review_metrics",
-    "category_sentiment_summary",
-    "product_review_summary",
-    "negative_theme_summary",
-)
+#: The gold tables and the columns that name one row of each.
+GOLD_KEYS = {
+    "fact_reviews": ("review_id",),
+    "dim_products": PRODUCT_KEYS,
+    "daily_review_metrics": ("review_date", "category"),
+    "category_sentiment_summary": ("category",),
+    "product_review_summary": PRODUCT_KEYS,
+    "negative_theme_summary": ("category", "keyword_theme"),
+}
+GOLD_TABLES = tuple(GOLD_KEYS)
 
 
 def _n():
@@ -99,14 +101,21 @@ def negative_theme_summary(silver: DataFrame) -> DataFrame:
     )
 
 
+_BUILDERS = {
+    "fact_reviews": fact_reviews,
+    "dim_products": dim_products,
+    "daily_review_metrics": daily_review_metrics,
+    "category_sentiment_summary": category_sentiment_summary,
+    "product_review_summary": product_review_summary,
+    "negative_theme_summary": negative_theme_summary,
+}
+
+
+def gold_table(name: str, silver: DataFrame) -> DataFrame:
+    """One gold table from silver rows."""
+    return _BUILDERS[name](silver)
+
+
 def gold_tables(silver: DataFrame) -> dict[str, DataFrame]:
     """All six gold tables from one silver DataFrame."""
-    summary = product_review_summary(silver)
-    return {
-        "fact_reviews": fact_reviews(silver),
-        "dim_products": dim_products(silver),
-        "daily_review_metrics": daily_review_metrics(silver),
-        "category_sentiment_summary": category_sentiment_summary(silver),
-        "product_review_summary": summary,
-        "negative_theme_summary": negative_theme_summary(silver),
-    }
+    return {name: gold_table(name, silver) for name in GOLD_TABLES}
