@@ -381,9 +381,78 @@ REPORT_DAILY_METRICS = DAILY_REVIEW_METRICS
 REPORT_NEGATIVE_THEMES = NEGATIVE_THEME_SUMMARY
 REPORT_PRODUCT_SUMMARY = PRODUCT_REVIEW_SUMMARY
 
+# The first-ranked copy of each landing, and the copies that start a new version.
+REVIEW_VERSION_HISTORY = f"""WITH {_CONFORMED},
+landed AS (
+  SELECT * FROM conformed WHERE _corrupt_record IS NULL
+  QUALIFY row_number() OVER (
+    PARTITION BY review_id, landed_at
+    ORDER BY review_date DESC NULLS LAST, star_rating DESC NULLS LAST, helpful_votes DESC NULLS LAST) = 1
+),
+starts AS (
+  SELECT * FROM landed WINDOW w AS (PARTITION BY review_id ORDER BY landed_at)
+  QUALIFY row_number() OVER w = 1 OR star_rating IS DISTINCT FROM lag(star_rating) OVER w
+    OR helpful_votes IS DISTINCT FROM lag(helpful_votes) OVER w OR review_date IS DISTINCT FROM lag(review_date) OVER w
+)
+SELECT review_id, CAST(row_number() OVER w AS INTEGER) AS version_no, star_rating, helpful_votes, review_date,
+  landed_at AS valid_from, lead(landed_at) OVER w AS valid_to
+FROM starts WINDOW w AS (PARTITION BY review_id ORDER BY landed_at)"""
+
+PRODUCT_RATING_CHANGE = f"""WITH {_CLASSIFIED},
+r AS (SELECT product_id, count(*) AS n, sum(star_rating) AS s FROM silver WHERE review_date BETWEEN '2024-10-04' AND '2025-01-01' GROUP BY 1),
+e AS (SELECT product_id, count(*) AS n, sum(star_rating) AS s FROM silver WHERE review_date BETWEEN '2024-07-06' AND '2024-10-03' GROUP BY 1)
+SELECT product_id, r.n AS recent_reviews, e.n AS earlier_reviews, {_share("r.s", "r.n")} AS recent_avg_rating,
+  {_share("e.s", "e.n")} AS earlier_avg_rating, {_share("(r.s * e.n - e.s * r.n)", "(r.n * e.n)")} AS rating_change
+FROM r JOIN e USING (product_id)"""
+
+REVIEWER_BURST_ACTIVITY = f"""WITH {_CLASSIFIED.replace("FROM review_feed", "FROM (FROM review_feed UNION ALL BY NAME FROM marketplace_feed)")}
+SELECT user_id, product_id, review_date, count(*) AS reviews, {_exact_mean("star_rating")} AS avg_rating
+FROM silver GROUP BY 1, 2, 3 HAVING count(*) >= 3"""
+
+COMPLAINT_TERMS = f"""WITH {_CLASSIFIED},
+totals AS (
+  SELECT category, count(*) FILTER (WHERE sentiment_label = 'negative') AS n, count(*) FILTER (WHERE sentiment_label <> 'negative') AS m
+  FROM silver GROUP BY 1
+),
+terms AS (
+  SELECT category, sentiment_label, unnest(list_distinct(regexp_extract_all(lower(review_text), '[a-z]+(''[a-z]+)?'))) AS term FROM silver
+),
+counts AS (
+  SELECT category, term, count(*) FILTER (WHERE sentiment_label = 'negative') AS negative_reviews,
+    count(*) FILTER (WHERE sentiment_label <> 'negative') AS other_reviews
+  FROM terms WHERE term NOT IN (SELECT term FROM sentiment_lexicon) GROUP BY 1, 2
+),
+lifts AS (
+  SELECT category, term, negative_reviews, other_reviews,
+    {_share("((negative_reviews + 1) * (m + 1))", "((n + 1) * (other_reviews + 1))")} AS lift
+  FROM counts JOIN totals USING (category) WHERE negative_reviews > 0 AND 100 * negative_reviews >= n
+)
+SELECT * FROM lifts QUALIFY row_number() OVER (PARTITION BY category ORDER BY lift DESC, negative_reviews DESC, term) <= 20"""
+
+UNDATED_REVIEW_REPLAY = f"""WITH {_CLASSIFIED},
+dated AS (
+  SELECT c.review_id, CAST(make_timestamp(u.epoch * 1000000) AS DATE) AS review_date, star_rating, helpful_votes, product_id, user_id, review_text
+  FROM classified c JOIN (
+    SELECT DISTINCT sha256(concat_ws('||', reviewerID, asin, CAST(unixReviewTime AS VARCHAR), reviewText)) AS review_id, unixReviewTime AS epoch
+    FROM review_feed WHERE unixReviewTime IS NOT NULL
+  ) u USING (review_id)
+  WHERE rejection_reason = 'missing_critical_fields' AND review_date IS NULL
+)
+SELECT review_id, review_date, star_rating,
+  CASE WHEN product_id IS NULL OR user_id IS NULL OR review_date IS NULL OR review_text = '' THEN 'missing_critical_fields'
+       WHEN star_rating NOT BETWEEN 1 AND 5 OR helpful_votes < 0 THEN 'accepted_values_violation'
+       WHEN review_date > DATE '2025-01-01' THEN 'future_date'
+       WHEN star_rating IS NULL THEN 'null_critical_columns' END AS rejection_reason
+FROM dated"""
+
 
 # Reference SQL by job name.
 BY_JOB = {
+    "review_version_history": REVIEW_VERSION_HISTORY,
+    "product_rating_change": PRODUCT_RATING_CHANGE,
+    "reviewer_burst_activity": REVIEWER_BURST_ACTIVITY,
+    "complaint_terms": COMPLAINT_TERMS,
+    "undated_review_replay": UNDATED_REVIEW_REPLAY,
     "conform_reviews": CONFORMED_REVIEWS,
     "review_sentiment": REVIEW_SENTIMENT,
     "review_themes": REVIEW_THEMES,

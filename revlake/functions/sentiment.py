@@ -97,6 +97,12 @@ class LexiconTable:
         return words, intens, negs
 
 
+def lexicon_of(table: DataFrame) -> Lexicon | LexiconTable:
+    """The lexicon in the faster form while it has few enough terms for it, else as a table to join."""
+    few = lexicon_terms(table).limit(MAX_INLINE_TERMS + 1).count() <= MAX_INLINE_TERMS
+    return Lexicon.from_table(table) if few else LexiconTable(table)
+
+
 def _map_literal(d: dict) -> Column:
     if not d:
         return F.create_map().cast("map<string,int>")

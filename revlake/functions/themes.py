@@ -8,6 +8,8 @@ is usability), which keeps the rule simple and predictable.
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -26,16 +28,17 @@ DEFAULT_THEMES: tuple[tuple[str, tuple[str, ...]], ...] = (
 )
 
 
-def keyword_theme(text: Column, themes=DEFAULT_THEMES) -> Column:
-    """First matching theme of ``text`` (NULL text counts as empty), else ``other``."""
+def _theme_matches(text: Column, themes) -> list[tuple[str, Column]]:
+    """Each theme with keywords, and whether ``text`` (NULL counts as empty) has one of them."""
     lowered = F.lower(F.coalesce(text, F.lit("")))
-    expr = None
-    for theme, keywords in themes:
-        cond = None
-        for kw in keywords:
-            hit = lowered.contains(kw.lower())
-            cond = hit if cond is None else (cond | hit)
-        if cond is None:
-            continue
-        expr = F.when(cond, F.lit(theme)) if expr is None else expr.when(cond, F.lit(theme))
-    return F.lit(OTHER_THEME) if expr is None else expr.otherwise(F.lit(OTHER_THEME))
+    return [(theme, reduce(Column.__or__, [lowered.contains(word.lower()) for word in keywords])) for theme, keywords in themes if keywords]
+
+
+def keyword_theme(text: Column, themes=DEFAULT_THEMES) -> Column:
+    """First matching theme of ``text``, else ``other``."""
+    return F.coalesce(*(F.when(found, F.lit(theme)) for theme, found in _theme_matches(text, themes)), F.lit(OTHER_THEME))
+
+
+def mentioned_themes(text: Column, themes=DEFAULT_THEMES) -> Column:
+    """All matching themes of ``text``; an empty array if there are none."""
+    return F.array_compact(F.array(*(F.when(found, F.lit(theme)) for theme, found in _theme_matches(text, themes))))

@@ -13,9 +13,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from revlake.functions.sentiment import Lexicon, with_sentiment
+from revlake.functions.sentiment import Lexicon, LexiconTable, lexicon_of, with_sentiment
 from revlake.functions.themes import keyword_theme
-from revlake.operators import analytics, dedup, marts, reports, rules
+from revlake.operators import analytics, complaints, dedup, history, marts, reports, rules
 from revlake.operators.conform import CANONICAL_COLUMNS, FeedFields, conform, require_columns, source_field_presence
 from revlake.plans.review_flow import classified_reviews, conformed_feed, silver_and_quarantine
 from revlake.settings import REPLAY_RUN, RunSettings
@@ -23,6 +23,7 @@ from revlake.sources import feed as feed_source
 from revlake.sources.layers import stamp_lineage
 
 FEED_TABLE = "review_feed"
+MARKETPLACE_TABLE = "marketplace_feed"
 LINES_TABLE = "feed_lines"
 LEXICON_TABLE = "sentiment_lexicon"
 
@@ -39,9 +40,9 @@ def feed_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     return feed_source.spread(spark.read.parquet(table_path(data_dir, LINES_TABLE)), by=("drop_file", "line_no"))
 
 
-def lexicon(spark: SparkSession, data_dir: str) -> Lexicon:
-    """The lexicon table, compiled into the plan; its size is checked."""
-    return Lexicon.from_table(spark.read.parquet(table_path(data_dir, LEXICON_TABLE)))
+def lexicon(spark: SparkSession, data_dir: str) -> Lexicon | LexiconTable:
+    """The lexicon table: compiled into the plan if it is small, joined if it is large."""
+    return lexicon_of(spark.read.parquet(table_path(data_dir, LEXICON_TABLE)))
 
 
 def _conformed(spark, data_dir) -> DataFrame:
@@ -336,6 +337,33 @@ def approx_review_length_quantiles(spark: SparkSession, data_dir: str) -> DataFr
     return analytics.approx_review_length_quantiles(_silver(spark, data_dir))
 
 
+def review_version_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How each review's rating, votes and date changed over its re-sent copies."""
+    return history.review_version_history(_conformed(spark, data_dir).filter(F.col("_corrupt_record").isNull()))
+
+
+def product_rating_change(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Average rating of each product in the last 90 days against the 90 days before."""
+    return history.product_rating_change(_silver(spark, data_dir), REPLAY_RUN.as_of)
+
+
+def reviewer_burst_activity(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Reviewers who post three or more reviews of one product on one day, over all shops' feeds."""
+    shops = feed_source.read_review_feed(spark, table_path(data_dir, MARKETPLACE_TABLE))
+    feed = review_feed(spark, data_dir).unionByName(shops)
+    return history.reviewer_bursts(silver_and_quarantine(classified_reviews(feed, lexicon(spark, data_dir), REPLAY_RUN), REPLAY_RUN)[0])
+
+
+def theme_sentence_sentiment(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Sentiment per category and theme, from the sentences that mention the theme."""
+    return complaints.theme_sentence_sentiment(_silver(spark, data_dir), lexicon(spark, data_dir))
+
+
+def complaint_terms(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The twenty words that most mark negative reviews in each category."""
+    return complaints.complaint_terms(_silver(spark, data_dir), spark.read.parquet(table_path(data_dir, LEXICON_TABLE)))
+
+
 # -- runs that write tables -------------------------------------------------------
 
 
@@ -450,6 +478,14 @@ def reviewer_erasure(spark: SparkSession, data_dir: str) -> DataFrame:
     return corrections.count_changes(before, tables)
 
 
+def undated_review_replay(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Date the undated reviews of a published run by their epoch time and publish those that now pass."""
+    from revlake.plans.corrections import replay_undated
+
+    tables = _published(spark, data_dir, spark.read.parquet(table_path(data_dir, FEED_TABLE)))
+    return replay_undated(tables, REPLAY_RUN, lexicon(spark, data_dir))
+
+
 def _utc(text: str):
     import datetime as dt
 

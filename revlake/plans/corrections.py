@@ -17,9 +17,10 @@ from pyspark.sql import functions as F
 from revlake.functions.sentiment import Lexicon
 from revlake.functions.themes import DEFAULT_THEMES
 from revlake.operators import marts, rules
-from revlake.operators.conform import DEFAULT_FIELDS, FeedFields
+from revlake.operators.conform import DEFAULT_FIELDS, FeedFields, clean_canonical, conform
+from revlake.operators.dedup import latest_copies
 from revlake.plans.lakehouse import check_silver, read_bronze, register_gold, row_counts, write_gold
-from revlake.plans.review_flow import conformed_feed
+from revlake.plans.review_flow import CARRIED, conformed_feed
 from revlake.settings import RunSettings
 from revlake.sources.layers import quarantine_rows, silver_rows
 from revlake.sources.versions import TableVersions
@@ -27,6 +28,9 @@ from revlake.sources.versions import TableVersions
 #: What the gold tables take from a silver row. The text is not among them.
 _MEASURED = tuple(dict.fromkeys((*marts.FACT_COLUMNS, "product_title", "keyword_theme")))
 
+#: Epoch seconds of the years 1 to 9999.
+FIRST_SECOND, LAST_SECOND = -62135596800, 253402300799
+
 
 def changed_reviews(before: DataFrame, after: DataFrame) -> DataFrame:
     """Silver rows, of either side, of every review that gold shows differently or on one side only."""
@@ -126,6 +130,40 @@ def withdraw(
     return version
 
 
+def replay_undated(tables: TableVersions, settings: RunSettings, lexicon: Lexicon, themes=DEFAULT_THEMES, fields: FeedFields = DEFAULT_FIELDS) -> DataFrame:
+    """Judge quarantined reviews without a readable date again, dated by their epoch time.
+
+    Returns the replayed reviews with their outcome.  Those that now pass move to silver
+    and gold; the others stay in quarantine with their new date and reason.  Superseded
+    copies stay where they are.
+    """
+    undated = tables.read("quarantine").where((F.col("rejection_reason") == rules.MISSING) & F.col("review_date").isNull()).select("review_id", "rejection_reason")
+    epochs = read_bronze(tables).where(F.col(fields.epoch).isNotNull())
+    copies = conform(epochs, fields, carry=(*CARRIED, fields.epoch)).join(undated.select("review_id"), "review_id", "left_semi")
+    seconds = F.col(fields.epoch)
+    in_calendar = seconds.between(FIRST_SECOND, LAST_SECOND)
+    dated = latest_copies(copies).withColumn("review_date", F.when(in_calendar, F.date_from_unix_date(F.floor(seconds / 86400).cast("int"))))
+    judged = rules.classify(clean_canonical(dated, carry=[name for name in CARRIED if name in dated.columns]), lexicon, settings, themes)
+    judged = tables.read_files(tables.write("classified", judged))
+    outcome = judged.select("review_id", "review_date", "star_rating", "rejection_reason")
+    released = silver_rows(judged, settings)
+    if judged.where("review_date IS NOT NULL").isEmpty():
+        return outcome
+
+    replayed = judged.select("review_id", F.lit(rules.MISSING).alias("rejection_reason"))
+    before = tables.files()
+    written = {"silver": before["silver"] + tables.write("silver", released)}
+    written["quarantine"] = tables.replace("quarantine", replayed, quarantine_rows(judged, settings))
+    silver = tables.read_files(written["silver"])
+    counts = [table.count() for table in (tables.read("bronze"), silver, tables.read_files(written["quarantine"]))]
+    if counts[0] != counts[1] + counts[2]:
+        raise rules.GateError(f"rows of bronze, silver and quarantine do not reconcile: {counts}")
+    check_silver(silver)
+    tables.publish(written | refresh_gold(tables, silver, released))
+    register_gold(tables)
+    return outcome
+
+
 def silver_changes(before: TableVersions, after: TableVersions) -> DataFrame:
     """Reviews whose silver row was removed, added or replaced by another, with their values afterwards."""
     old, new = (version.read("silver").select("review_id", F.struct("*").alias(side)) for version, side in ((before, "old"), (after, "new")))

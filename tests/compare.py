@@ -9,7 +9,7 @@ from collections import defaultdict
 
 import duckdb
 
-TABLES = ("review_feed", "feed_lines", "sentiment_lexicon")
+TABLES = ("review_feed", "marketplace_feed", "feed_lines", "sentiment_lexicon")
 
 
 def duck_rows(data_dir: str, sql: str):
@@ -48,7 +48,7 @@ def _split(row):
     return tuple(exact), approx
 
 
-def diff_rows(actual, expected, tol: float = 1.5e-4, limit: int = 5) -> list[str]:
+def diff_rows(actual, expected, tol: float = 1e-9, limit: int = 5) -> list[str]:
     """Differences between two row multisets; floats match within ``tol``."""
     groups_a, groups_e = defaultdict(list), defaultdict(list)
     for r in actual:

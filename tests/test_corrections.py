@@ -57,6 +57,30 @@ def test_withdrawn_files_bring_displaced_copies_back(spark, scratch, lexicon):
     assert tables.read("bronze").count() == tables.read("silver").count() == 2
 
 
+def test_replayed_reviews_move_to_silver_once(spark, scratch, lexicon):
+    # Made-up reviews without a readable date: one passes with its epoch time, one has six stars, one no epoch.
+    row = {"asin": "POT1", "reviewText": "Lid fits well", "reviewTime": "soon", "helpful": [2, 2], "drop_file": "feeds/Home/1/a"}
+    rows = [
+        {**row, "reviewerID": "RVE1", "overall": 4.0, "unixReviewTime": 1580688000},
+        {**row, "reviewerID": "RVE1", "overall": 3.0, "unixReviewTime": 1580688000},
+        {**row, "reviewerID": "RVE2", "overall": 6.0, "unixReviewTime": 1580688000},
+        {**row, "reviewerID": "RVE3", "overall": 4.0, "unixReviewTime": None},
+        {**row, "reviewerID": "RVE4", "overall": 4.0, "unixReviewTime": 10**17},
+    ]
+    schema = "reviewerID string, asin string, reviewText string, reviewTime string, unixReviewTime long, overall double, helpful array<long>, drop_file string"
+    tables = lakehouse.run_feed(spark.createDataFrame(rows, schema), scratch, REPLAY_RUN, lexicon)
+    assert tables.read("silver").isEmpty()
+    outcome = {(str(r.review_date), r.star_rating, r.rejection_reason) for r in corrections.replay_undated(tables, REPLAY_RUN, lexicon).collect()}
+    assert outcome == {("2020-02-03", 4, None), ("2020-02-03", 6, "accepted_values_violation"), ("None", 4, "missing_critical_fields")}
+    silver = tables.read("silver").collect()
+    assert [(r.user_id, r.review_year, r.review_month, r.star_rating) for r in silver] == [("RVE1", 2020, 2, 4)]
+    reasons = sorted(r.rejection_reason for r in tables.read("quarantine").collect())
+    assert reasons == ["accepted_values_violation", "duplicate_review_id", "missing_critical_fields", "missing_critical_fields"]
+    assert [r.total_reviews for r in tables.read("daily_review_metrics").collect()] == [1]
+    assert [r.rejection_reason for r in corrections.replay_undated(tables, REPLAY_RUN, lexicon).collect()] == ["missing_critical_fields"]
+    assert tables.read("silver").count() == 1
+
+
 def test_refreshed_gold_equals_gold_built_anew(spark, scratch, lexicon):
     feed = jobs.review_feed(spark, data_dir(FOLDER))
     silver = lambda rows: jobs.silver_and_quarantine(jobs.classified_reviews(rows, lexicon, REPLAY_RUN), REPLAY_RUN)[0]

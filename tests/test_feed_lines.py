@@ -54,3 +54,10 @@ def test_field_kinds(spark, lines):
 def test_boolean_flag_violations(spark, lines):
     bad = sorted((r.line_no, r.verified_text) for r in feed.boolean_flag_violations(lines).collect())
     assert bad == [(8, "maybe"), (11, "2")]
+
+
+def test_numbers_are_reported_as_written(spark):
+    # Made-up lines whose flag is a number; a nested flag does not count.
+    texts = ['{"style": {"verified": 7}, "verified": 2.50}', '{"verified":1e2}', '{"verified" : -3}', '{"verified": 1}']
+    frame = spark.createDataFrame([("f", i, text) for i, text in enumerate(texts)], "drop_file string, line_no bigint, line string")
+    assert sorted(r.verified_text for r in feed.boolean_flag_violations(frame).collect()) == ["-3", "1e2", "2.50"]
