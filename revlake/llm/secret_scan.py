@@ -23,7 +23,7 @@ ACCESS_KEY = r"AKIA[A-Z0-9]+"
 #: Runs of the digits 0-9 and a-f; of those only 32 or more characters count.
 HEXADECIMAL = r"[0-9a-f]{32,}"
 #: Long strings that the randomness tests look at; hardly any random one lacks a digit.
-CANDIDATE = r"(?=[A-Za-z+/_-]*[0-9])[A-Za-z0-9+/_-]{24,}"
+CANDIDATE = r"[A-Za-z0-9+/_-]{24,}"
 SHORTEST = {"assign": 8, "access": 16, "hex": 32}
 #: Alphabets of the usual encodings, the smallest first; a string is tested with the first that holds it.
 ALPHABETS = (
@@ -61,7 +61,7 @@ def located(text: Column, pattern: str, kind: str, group: int = 0) -> Column:
         start = state["upto"] + F.char_length(part["gap"])
         end = start + F.coalesce(F.char_length(part["found"]), F.lit(0))
         span = F.struct(start.alias("start"), F.lit(KINDS.index(kind)).alias("order"), F.lit(kind).alias("kind"), end.alias("end"), part["value"].alias("value"))
-        enough = F.char_length(part["value"]) >= SHORTEST.get(kind, 1)
+        enough = F.regexp_like(part["value"], F.lit("[0-9]")) if kind == "random" else F.char_length(part["value"]) >= SHORTEST[kind]
         return F.struct(end.alias("upto"), F.when(enough, F.concat(state["spans"], F.array(span))).otherwise(state["spans"]).alias("spans"))
 
     found = F.aggregate(parts, F.struct(F.lit(0).alias("upto"), none.alias("spans")), add, lambda state: state["spans"])

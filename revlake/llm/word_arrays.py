@@ -6,9 +6,6 @@ from collections.abc import Callable
 
 import numpy as np
 
-_BYTE_CODES = np.random.default_rng(20240229).integers(0, 1 << 63, 256, np.int64).astype(np.uint64) * np.uint64(2) + np.uint64(1)
-_BASE = np.uint64(0x9E3779B97F4A7C15)
-
 
 def mixed(values: np.ndarray) -> np.ndarray:
     """Spread 64-bit values evenly over all bits (the finaliser of splitmix64)."""
@@ -18,20 +15,21 @@ def mixed(values: np.ndarray) -> np.ndarray:
 
 
 def fingerprints(data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
-    """A 64-bit fingerprint of each byte span; the spans are in order, not empty and do not overlap."""
+    """A 64-bit fingerprint of each byte span; the spans are in order, not empty and do not overlap.
+
+    Every byte counts with a number drawn for its value and place, so spans that are built
+    alike, such as mirror images, do not meet more often than others.
+    """
     if not len(starts):
         return np.zeros(0, np.uint64)
     lengths = ends - starts
-    powers = np.full(int(lengths.max()), _BASE, np.uint64)
-    powers[0] = 1
-    powers = np.cumprod(powers, dtype=np.uint64)
     covered = np.zeros(len(data) + 1, np.int8)
     covered[starts] += 1
     covered[ends] -= 1
     inside = np.cumsum(covered[:-1], dtype=np.int8).view(bool)
     first = np.cumsum(lengths) - lengths
-    place = np.arange(int(lengths.sum()), dtype=np.int64) - np.repeat(first, lengths)
-    return mixed(np.add.reduceat(_BYTE_CODES[data[inside]] * powers[place], first) + lengths.astype(np.uint64))
+    place = np.arange(1, int(lengths.sum()) + 1, dtype=np.uint64) - np.repeat(first, lengths).astype(np.uint64)
+    return mixed(np.add.reduceat(mixed(place << np.uint64(8) | data[inside]), first) + lengths.astype(np.uint64))
 
 
 def word_spans(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -58,26 +56,30 @@ def gather(flat: np.ndarray, starts: np.ndarray, lengths: np.ndarray) -> np.ndar
 class RememberedIds:
     """Token ids of the words seen so far, so that each distinct word is encoded once.
 
-    Holds about ``limit`` words; beyond that it forgets them all and goes on.
+    Holds about ``limit`` words; beyond that it forgets the less used half of them.
     """
 
     def __init__(self, limit: int = 1_000_000):
         self.limit = limit
-        self._clear()
-
-    def _clear(self) -> None:
-        self.prints, self.starts, self.lengths = np.zeros(0, np.uint64), np.zeros(0, np.int64), np.zeros(0, np.int64)
+        self.prints, self.starts, self.lengths, self.uses = np.zeros(0, np.uint64), *(np.zeros(0, np.int64) for _ in range(3))
         self.flat = np.zeros(0, np.uint32)
 
+    def _forget(self) -> None:
+        kept = np.sort(np.argsort(-self.uses, kind="stable")[: len(self.uses) // 2])
+        self.flat = gather(self.flat, self.starts[kept], self.lengths[kept])
+        self.prints, self.lengths, self.uses = self.prints[kept], self.lengths[kept], self.uses[kept] // 2
+        self.starts = np.cumsum(self.lengths) - self.lengths
+
     def ids(self, prints: np.ndarray, encode: Callable[[np.ndarray], tuple[np.ndarray, np.ndarray]]) -> tuple[np.ndarray, np.ndarray]:
         """All words' ids one after the other, and how many each word has.
 
         ``encode`` gets the places (in ``prints``) of words not seen before and returns
         their ids in one array and the number of ids of each.
         """
-        if len(self.prints) > self.limit or len(self.flat) > 8 * self.limit:
-            self._clear()
+        while len(self.prints) > self.limit or len(self.flat) > 8 * self.limit:
+            self._forget()
         distinct, place, which = np.unique(prints, return_index=True, return_inverse=True)
+        uses = np.bincount(which, minlength=len(distinct))
         at = np.searchsorted(self.prints, distinct)
         missing = np.ones(len(distinct), bool)
         missing[at < len(self.prints)] = self.prints[at[at < len(self.prints)]] != distinct[at < len(self.prints)]
@@ -87,7 +89,9 @@ class RememberedIds:
             where = at[missing]
             self.prints = np.insert(self.prints, where, distinct[missing])
             self.starts, self.lengths = np.insert(self.starts, where, starts), np.insert(self.lengths, where, lengths)
+            self.uses = np.insert(self.uses, where, 0)
             self.flat = np.concatenate((self.flat, flat.astype(np.uint32)))
             at = np.searchsorted(self.prints, distinct)
+        self.uses[at] += uses
         at = at[which]
         return gather(self.flat, self.starts[at], self.lengths[at]), self.lengths[at]
