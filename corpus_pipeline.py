@@ -21,16 +21,26 @@ def reject_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame
 
 
 def keep_one_of_similar(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Of each group of near duplicates keep the document with the smallest id."""
-    groups = similar_documents.similar_groups(docs, words=5, percent=80)
-    return docs.join(groups.where("doc_id != component_id").select("doc_id"), "doc_id", "left_anti").select(*docs.columns)
+    """Of each group of near duplicates keep the document with the smallest id, in one row.
+
+    Documents without words are alike to none.  Rows without an id stay: no group can name them.
+    """
+    path = storage.fresh_dir(spark, "similar-groups")
+    similar_documents.similar_groups(docs.where("doc_id IS NOT NULL"), words=5, percent=80).write.parquet(path)
+    groups = spark.read.parquet(path)
+    kept = docs.join(groups.where("doc_id != component_id").select("doc_id"), "doc_id", "left_anti").select(*docs.columns)
+    repeated = groups.groupBy("doc_id").count().where("count > 1").select("doc_id")
+    once = kept.join(repeated, "doc_id", "left_semi").dropDuplicates(["doc_id"])
+    return kept.join(repeated, "doc_id", "left_anti").select(*docs.columns).unionByName(once.select(*docs.columns))
 
 
 def drop_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Cut passages of 100 bytes or more that occur earlier; characters cut in half go too."""
+    """Cut passages of 100 bytes or more that occur earlier; characters cut in half go too. NULL texts stay NULL."""
     others = [name for name in docs.columns if name not in ("doc_id", "text")]
     found = repeated_text.remove_repeated(docs, carry=["text", *others])
-    text = F.replace(F.make_valid_utf8(F.col("kept").cast("string")), F.lit("�"), F.lit(""))
+    # Halves of characters become replacement characters; those that the text itself has step aside.
+    mark, aside = F.lit("\ufffd"), F.lit("\uffff\ufffe")
+    text = F.replace(F.replace(F.make_valid_utf8(F.replace(F.col("kept").cast("string"), mark, aside)), mark, F.lit("")), aside, mark)
     cut = found.withColumn("text", F.when(F.col("n_removed") > 0, text).otherwise(F.col("carried.text")))
     return _with_length(cut.select("doc_id", "text", *(F.col(f"carried.`{name}`") for name in others))).select(*docs.columns)
 
