@@ -176,13 +176,39 @@ def repeated_ranges(pieces: list[bytes], nodes: np.ndarray, starts: np.ndarray,
     return owner, marks[begins] - base, marks[closes] - base + length
 
 
+def with_repeats(pieces: list[bytes], length: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Pieces that may hold a string which occurs twice in all of them, and from where to where these strings reach.
+
+    Equal strings have equal fingerprints, so none is missed.
+    """
+    data = np.frombuffer(b"".join(pieces), np.uint8)
+    sizes = np.fromiter(map(len, pieces), np.int64, len(pieces))
+    strings = np.maximum(0, sizes - length + 1)
+    piece = np.repeat(np.arange(len(pieces)), strings)
+    offset = np.arange(len(piece)) - np.repeat(np.cumsum(strings) - strings, strings)
+    start = offset + (np.cumsum(sizes) - sizes)[piece]
+    prints = span_prints(data, start, start + length)
+    order = np.argsort(prints)
+    same = prints[order[1:]] == prints[order[:-1]]
+    twice = np.zeros(len(prints), bool)
+    twice[order[1:][same]] = twice[order[:-1][same]] = True
+    piece, offset = piece[twice], offset[twice]
+    heads = np.flatnonzero(np.diff(piece, prepend=-1))
+    lasts = np.append(heads[1:], len(piece)) - 1
+    return piece[heads], offset[heads], offset[lasts] + length if len(piece) else heads
+
+
 def _compare(length: int):
     def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         grams, rows, held = [], [], 0
 
         def found() -> pa.RecordBatch:
             pieces, nodes, starts = zip(*rows, strict=True)
-            nodes, starts = np.asarray(nodes), np.asarray(starts)
+            chosen, begin, end = with_repeats(pieces, length)
+            nodes, starts = np.asarray(nodes)[chosen], np.asarray(starts)[chosen] + begin
+            pieces = [pieces[i][a:b] for i, a, b in zip(chosen.tolist(), begin.tolist(), end.tolist(), strict=True)]
+            if not pieces:
+                return pa.RecordBatch.from_pydict({"node": pa.array([], pa.int64()), "begin": pa.array([], pa.int32()), "end": pa.array([], pa.int32())})
             owner, begin, end = repeated_ranges(list(pieces), nodes, starts, length)
             return pa.RecordBatch.from_arrays([pa.array(nodes[owner]), pa.array((starts[owner] + begin).astype(np.int32)), pa.array((starts[owner] + end).astype(np.int32))], ["node", "begin", "end"])
 
