@@ -274,7 +274,8 @@ def remove_repeated(documents: DataFrame, length: int = 100, key: str = "doc_id"
     wanted = firsts.join(several, "gram").groupBy("first.node").agg(F.collect_list(F.struct("gram", "first.start", "first.shape", "crowded")).alias("wanted"))
     held = rows.join(wanted, "node").select("node", "text", "wanted")
     pieces = held.mapInArrow(_cut_stretches, "gram long, node long, start int, bytes binary")
-    compared = pieces.repartition("gram").sortWithinPartitions("gram").mapInArrow(_compare(length), "node long, begin int, end int")
+    tasks = int(spark.conf.get("spark.sql.shuffle.partitions"))  # few bytes may be long work, so small parts stay apart
+    compared = pieces.repartition(tasks, "gram").sortWithinPartitions("gram").mapInArrow(_compare(length), "node long, begin int, end int")
     strings = held.where(F.exists("wanted", lambda x: x["crowded"])).mapInArrow(_single_strings(length), "gram long, print long, node long, start int")
     earliest = strings.groupBy("gram", "print").agg(F.count("*").alias("n"), F.min(F.struct("node", "start")).alias("first")).where("n > 1")
     again = strings.join(earliest, ["gram", "print"]).where("node != first.node OR start != first.start")
