@@ -141,6 +141,11 @@ def _share(num: str, den: str) -> str:
     return f"CAST(sign({num}) * ((2 * abs({num}) * 10000 + {den}) // (2 * {den})) / 10000.0 AS DOUBLE)"
 
 
+# Mean score, rounded half away from zero to four decimals. Scores are summed in units of 1e-12;
+# each may have lost half a unit, which is given back so that exact halves round up.
+_SCORE_SUM = "sum(CAST(round(sentiment_score * 1e12) AS HUGEINT))"
+_MEAN_SCORE = _share(f"({_SCORE_SUM} + CAST(sign({_SCORE_SUM}) AS HUGEINT) * count(*))", "(count(*) * 1000000000000::HUGEINT)")
+
 CONFORMED_REVIEWS = f"WITH {_CONFORMED} SELECT {_CANONICAL} FROM conformed"
 
 REVIEW_SENTIMENT = f"WITH {_CONFORMED}, {_SCORES} SELECT review_id, sentiment_score, sentiment_label FROM conformed JOIN scores USING (review_text)"
@@ -214,17 +219,17 @@ SELECT review_id, product_id, user_id, review_date, category, star_rating, helpf
 
 DIM_PRODUCTS = f"""WITH {_CLASSIFIED}
 SELECT product_id, product_title, category, count(*) AS total_reviews, {_exact_mean('star_rating')} AS avg_rating,
-  round(avg(sentiment_score), 4) AS avg_sentiment_score
+  {_MEAN_SCORE} AS avg_sentiment_score
 FROM silver GROUP BY 1, 2, 3"""
 
 DAILY_REVIEW_METRICS = f"""WITH {_CLASSIFIED}
 SELECT review_date, category, count(*) AS total_reviews, {_exact_mean('star_rating')} AS avg_rating,
-  round(avg(sentiment_score), 4) AS avg_sentiment_score, CAST(sum(helpful_votes) AS BIGINT) AS total_helpful_votes
+  {_MEAN_SCORE} AS avg_sentiment_score, CAST(sum(helpful_votes) AS BIGINT) AS total_helpful_votes
 FROM silver GROUP BY 1, 2"""
 
 CATEGORY_SENTIMENT_SUMMARY = f"""WITH {_CLASSIFIED}
 SELECT category, count(*) AS total_reviews, {_exact_mean('star_rating')} AS avg_rating,
-  round(avg(sentiment_score), 4) AS avg_sentiment_score,
+  {_MEAN_SCORE} AS avg_sentiment_score,
   count(*) FILTER (WHERE sentiment_label = 'positive') AS positive_review_count,
   count(*) FILTER (WHERE sentiment_label = 'negative') AS negative_review_count,
   count(*) FILTER (WHERE sentiment_label = 'neutral') AS neutral_review_count
@@ -232,7 +237,7 @@ FROM silver GROUP BY 1"""
 
 PRODUCT_REVIEW_SUMMARY = f"""WITH {_CLASSIFIED}
 SELECT product_id, product_title, category, count(*) AS total_reviews, {_exact_mean('star_rating')} AS avg_rating,
-  {_exact_mean('helpful_votes')} AS avg_helpful_votes, round(avg(sentiment_score), 4) AS avg_sentiment_score
+  {_exact_mean('helpful_votes')} AS avg_helpful_votes, {_MEAN_SCORE} AS avg_sentiment_score
 FROM silver GROUP BY 1, 2, 3"""
 
 NEGATIVE_THEME_SUMMARY = f"""WITH {_CLASSIFIED}
@@ -261,7 +266,7 @@ EARLIEST_DAILY_ROWS = f"WITH d AS ({DAILY_REVIEW_METRICS}) SELECT * FROM d ORDER
 
 WEEKLY_REVIEW_METRICS = f"""WITH {_CLASSIFIED}
 SELECT review_year, review_week, category, count(*) AS total_reviews, {_exact_mean('star_rating')} AS avg_rating,
-  round(avg(sentiment_score), 4) AS avg_sentiment_score FROM silver GROUP BY 1, 2, 3"""
+  {_MEAN_SCORE} AS avg_sentiment_score FROM silver GROUP BY 1, 2, 3"""
 
 MONTHLY_CATEGORY_RATINGS = f"""WITH {_CLASSIFIED}
 SELECT review_year, review_month, category, count(*) AS total_reviews, {_exact_mean('star_rating')} AS avg_rating,
@@ -277,7 +282,7 @@ SELECT * FROM r WHERE rank <= 3"""
 
 VERIFIED_PURCHASE_RATINGS = f"""WITH {_CLASSIFIED}
 SELECT category, verified_purchase, count(*) AS total_reviews, {_exact_mean('star_rating')} AS avg_rating,
-  round(avg(sentiment_score), 4) AS avg_sentiment_score FROM silver GROUP BY 1, 2"""
+  {_MEAN_SCORE} AS avg_sentiment_score FROM silver GROUP BY 1, 2"""
 
 PRODUCT_THEME_SENTIMENT = f"""WITH {_CLASSIFIED}
 SELECT product_id, keyword_theme, count(*) AS total_reviews,
