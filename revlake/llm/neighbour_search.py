@@ -3,7 +3,9 @@
 Vectors are dealt to lists by their nearest centre.  Within a probed list the vectors are
 compared in randomly rotated form, block of dimensions by block: a partial distance then
 estimates the whole one, and a hypothesis test drops a candidate as soon as its whole
-distance is unlikely to be among the best.  What is left gets its exact distance.
+distance is unlikely to be among the best.  What is left gets its exact distance.  A
+query also probes the lists of its neighbours in the sample, and the test never drops a
+row of the sample, so that every query gets as many results as it asks for.
 """
 
 from __future__ import annotations
@@ -21,6 +23,8 @@ from revlake.llm.vectors import BLOCK_ROWS, BLOCK_SCHEMA, pack_blocks, valid_vec
 #: Rows (by hash of their key) that centres, probes and first distance limits are fitted on.
 SAMPLE_ROWS = 4096
 LISTS = 32
+#: Rows of a list that one task searches, on average; a list with more is shared out.
+SLOT_ROWS = 1 << 17
 #: Share of the sample's true neighbours that the probed lists must hold.
 COVERAGE = 0.98
 DIMENSION_BLOCK = 16
@@ -44,8 +48,7 @@ class ListIndex:
     sample: np.ndarray
 
     @classmethod
-    def fit(cls, ids: np.ndarray, sample: np.ndarray, k: int, complete: bool) -> ListIndex:
-        """``complete``: the sample is the whole table, so that every list is probed."""
+    def fit(cls, ids: np.ndarray, sample: np.ndarray, k: int) -> ListIndex:
         random = np.random.default_rng(7)
         rotation = np.linalg.qr(random.standard_normal((sample.shape[1],) * 2))[0]
         centres = sample[random.permutation(len(sample))[:LISTS]].copy()
@@ -53,7 +56,7 @@ class ListIndex:
             nearest = squared_distances(sample, centres).argmin(axis=1)
             for i in np.unique(nearest):
                 centres[i] = sample[nearest == i].mean(axis=0)
-        if complete or len(sample) <= k:
+        if len(sample) <= k:
             return cls(centres, rotation, len(centres), ids, sample)
         asked = sample[:512]
         between = squared_distances(asked, sample)
@@ -67,18 +70,29 @@ class ListIndex:
     def lists_of(self, vectors: np.ndarray) -> np.ndarray:
         return squared_distances(vectors, self.centres).argmin(axis=1).astype(np.int64)
 
-    def probed_by(self, vectors: np.ndarray) -> np.ndarray:
-        return squared_distances(vectors, self.centres).argsort(axis=1)[:, : self.probes]
+    def probed_by(self, ids: np.ndarray, vectors: np.ndarray, k: int) -> tuple[np.ndarray, np.ndarray]:
+        """Which lists each query probes, a column a list, and its limit.
 
-    def limits(self, ids: np.ndarray, vectors: np.ndarray, k: int) -> np.ndarray:
-        """Squared distance to each query's k-th neighbour in the sample: no final neighbour is farther."""
+        The limit is the squared distance to the query's k-th neighbour in the sample: no
+        final neighbour is farther.  Without so many neighbours there it probes all lists.
+        """
+        order = squared_distances(vectors, self.centres).argsort(axis=1).argsort(axis=1)
+        if len(self.sample) < k:
+            return np.ones(order.shape, bool), np.full(len(ids), np.inf)
         between = squared_distances(vectors, self.sample)
         between[ids[:, None] == self.sample_ids] = np.inf
-        return np.sort(between, axis=1)[:, k - 1] * (1 + 1e-9) if between.shape[1] >= k else np.full(len(ids), np.inf)
+        near = np.argpartition(between, k - 1, axis=1)[:, :k]
+        limits = np.take_along_axis(between, near, axis=1).max(axis=1)
+        probed = (order < self.probes) | np.isinf(limits)[:, None]
+        probed[np.arange(len(ids))[:, None], self.lists_of(self.sample)[near]] = True
+        return probed, limits * (1 + 1e-9) + 1e-12 * (vectors**2).sum(axis=1)  # room for rounding
 
 
-def scan_list(queries: np.ndarray, limits: np.ndarray, vectors: np.ndarray, rotation: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Pairs (query, vector) that the tests leave, from squared-distance limits for each query."""
+def scan_list(queries: np.ndarray, limits: np.ndarray, vectors: np.ndarray, rotation: np.ndarray, known: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Pairs (query, vector) that the tests leave, from squared-distance limits for each query.
+
+    ``known`` marks vectors of the sample; only their whole distance can drop them.
+    """
     dims = queries.shape[1]
     turned_queries, turned = queries @ rotation, vectors @ rotation
     part = slice(0, DIMENSION_BLOCK)
@@ -88,10 +102,10 @@ def scan_list(queries: np.ndarray, limits: np.ndarray, vectors: np.ndarray, rota
         # Under the hypothesis that a candidate is near enough, its partial distance rarely passes this.
         allowed = limits * (seen / dims) * ((1 + SURENESS / np.sqrt(seen)) ** 2 if seen < dims else 1 + 1e-9)
         if start == DIMENSION_BLOCK:
-            query, row = np.nonzero(partial <= allowed[:, None] + 1e-12)
+            query, row = np.nonzero((partial <= allowed[:, None] + 1e-12) | (known & (seen < dims)))
             sums = partial[query, row]
         else:
-            alive = sums <= allowed[query] + 1e-12
+            alive = (sums <= allowed[query] + 1e-12) | (known[row] & (seen < dims))
             query, row, sums = query[alive], row[alive], sums[alive]
         if seen < dims:
             part = slice(seen, seen + DIMENSION_BLOCK)
@@ -106,20 +120,19 @@ def nearest(vectors: DataFrame, queries: DataFrame, k: int, key: str = "vec_id",
     go to the smaller key, and a row is never its own result.  NULL, empty and zero vectors
     and those with NULL or non-finite components take no part; vectors of another dimension
     are no candidates; repeated rows count each.  The index is fitted on at most
-    ``SAMPLE_ROWS`` rows and holds every row; lists are read in blocks, so that a list with
-    many vectors is shared out.  Tables no larger than the sample are searched whole.
+    ``SAMPLE_ROWS`` rows and holds every row.  Lists are searched in slots, whose number
+    follows that of the rows, so that a long list is shared out.
     """
     spark = vectors.sparkSession
     usable = vectors.where(F.size(vector) > 0)
-    rows = usable.select(F.col(key).alias("key"), F.col(vector).alias("vector")).orderBy(F.xxhash64("key"), "key").limit(SAMPLE_ROWS + 1).toArrow()
-    complete = rows.num_rows <= SAMPLE_ROWS
-    rows = rows.slice(0, SAMPLE_ROWS).combine_chunks()
+    rows = usable.select(F.col(key).alias("key"), F.col(vector).alias("vector")).orderBy(F.xxhash64("key"), "key").limit(SAMPLE_ROWS).toArrow().combine_chunks()
+    slots = 1 + vectors.count() // (LISTS * SLOT_ROWS)
     fitted = {}
     if rows.num_rows:
         for ids, sample in valid_vectors(rows.column("key").chunk(0), rows.column("vector").chunk(0)):
             ids, sample = ids[sample.any(axis=1)], sample[sample.any(axis=1)]
             if len(ids):
-                fitted[sample.shape[1]] = ListIndex.fit(ids, sample, k, complete)
+                fitted[sample.shape[1]] = ListIndex.fit(ids, sample, k)
     index = spark.sparkContext.broadcast(fitted)
 
     def list_of(matrix: np.ndarray) -> np.ndarray:
@@ -134,10 +147,9 @@ def nearest(vectors: DataFrame, queries: DataFrame, k: int, key: str = "vec_id",
                 for start in range(0, len(ids), BLOCK_ROWS // 4):
                     some, asked = ids[start : start + BLOCK_ROWS // 4], matrix[start : start + BLOCK_ROWS // 4]
                     found = index.value.get(matrix.shape[1])
-                    lists = found.probed_by(asked) if found else np.zeros((len(some), 1), np.int64)
-                    limits = found.limits(some, asked, k) if found else np.full(len(some), np.inf)
-                    for part in np.unique(lists).tolist():
-                        mine = (lists == part).any(axis=1)
+                    probed, limits = found.probed_by(some, asked, k) if found else (np.ones((len(some), 1), bool), np.full(len(some), np.inf))
+                    for part in np.flatnonzero(probed.any(axis=0)).tolist():
+                        mine = probed[:, part]
                         row = {"dims": matrix.shape[1], "part": part, "query_ids": some[mine].tobytes(), "queries": asked[mine].tobytes(), "limits": limits[mine].tobytes()}
                         yield pa.RecordBatch.from_pylist([row], schema=schema)
 
@@ -148,7 +160,9 @@ def nearest(vectors: DataFrame, queries: DataFrame, k: int, key: str = "vec_id",
                 query_ids, ids = (np.frombuffer(batch.column(name)[row].as_buffer(), np.int64) for name in ("query_ids", "ids"))
                 asked, matrix = (np.frombuffer(batch.column(name)[row].as_buffer()).reshape(-1, dims) for name in ("queries", "vectors"))
                 found = index.value.get(dims)
-                query, near = scan_list(asked, np.frombuffer(batch.column("limits")[row].as_buffer()), matrix, found.rotation if found else np.eye(dims))
+                limits = np.frombuffer(batch.column("limits")[row].as_buffer())
+                rotation, known = (found.rotation, np.isin(ids, found.sample_ids)) if found else (np.eye(dims), np.zeros(len(ids), bool))
+                query, near = scan_list(asked, limits, matrix, rotation, known)
                 other = query_ids[query] != ids[near]
                 query, near = query[other], near[other]
                 distance = np.sqrt(((asked[query] - matrix[near]) ** 2).sum(axis=1))
@@ -156,10 +170,11 @@ def nearest(vectors: DataFrame, queries: DataFrame, k: int, key: str = "vec_id",
                 kept = order[np.arange(len(order)) - np.searchsorted(query, query[order]) < k]
                 yield pa.RecordBatch.from_arrays([pa.array(query_ids[query[kept]]), pa.array(ids[near[kept]]), pa.array(distance[kept])], ["query_id", "found", "score"])
 
-    blocks = pack_blocks(usable, key, vector, lambda matrix: matrix, list_of).where("part >= 0")
+    blocks = pack_blocks(usable, key, vector, lambda matrix: matrix, list_of).where("part >= 0").withColumn("slot", F.pmod(F.xxhash64("ids"), F.lit(slots)))
     asked = queries.select(F.col(key).alias("key"), F.col(vector).alias("vector")).mapInArrow(
         probes, BLOCK_SCHEMA.replace("ids", "query_ids").replace("vectors", "queries") + ", limits binary"
     )
-    found = blocks.join(asked, ["part", "dims"]).mapInArrow(scan, "query_id long, found long, score double")
+    asked = asked.withColumn("slot", F.explode(F.sequence(F.lit(0).cast("long"), F.lit(slots - 1).cast("long"))))
+    found = blocks.join(asked, ["part", "slot", "dims"]).mapInArrow(scan, "query_id long, found long, score double")
     best = Window.partitionBy("query_id").orderBy("score", "found")
     return found.withColumn("rank", F.row_number().over(best)).where(F.col("rank") <= k).select("query_id", "rank", F.col("found").alias(key), "score")

@@ -19,8 +19,8 @@ from revlake.llm.vectors import pack_blocks
 
 #: Dimensions that are added before the bounds are looked at again.
 DIMENSION_BLOCK = 16
-#: Candidate blocks are dealt to so many slots, and every block of queries goes to each slot.
-SLOTS = 64
+#: Candidate blocks are dealt to slots of about so many rows, at least to ``SLOTS``; every block of queries goes to each slot.
+SLOT_ROWS, SLOTS = 1 << 17, 64
 
 
 def quantised(vectors: np.ndarray) -> np.ndarray:
@@ -83,9 +83,10 @@ def top_products(vectors: DataFrame, queries: DataFrame, k: int, key: str = "vec
     no candidates for it, and repeated rows count each.  Queries meet all rows block by
     block: blocks of candidates are dealt to slots, and blocks of queries go to each slot.
     """
-    blocks = pack_blocks(vectors, key, vector, quantised).withColumn("slot", F.pmod(F.xxhash64("ids"), F.lit(SLOTS)))
+    slots = max(SLOTS, vectors.count() // SLOT_ROWS)
+    blocks = pack_blocks(vectors, key, vector, quantised).withColumn("slot", F.pmod(F.xxhash64("ids"), F.lit(slots)))
     asked = pack_blocks(queries, key, vector, quantised).select(
-        "dims", F.col("ids").alias("query_ids"), F.col("vectors").alias("queries"), F.explode(F.sequence(F.lit(0), F.lit(SLOTS - 1)).cast("array<long>")).alias("slot")
+        "dims", F.col("ids").alias("query_ids"), F.col("vectors").alias("queries"), F.explode(F.sequence(F.lit(0), F.lit(slots - 1)).cast("array<long>")).alias("slot")
     )
 
     def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

@@ -46,6 +46,23 @@ def test_small_tables_get_their_true_neighbours(vectors):
     assert neighbour_search.nearest(vectors.limit(0), vectors.limit(0), 4).count() == 0
 
 
+@pytest.mark.parametrize("rows", [4200, 9000])
+def test_tables_above_the_sample_give_every_query_enough_near_neighbours(spark, rows):
+    random = np.random.default_rng(rows)
+    matrix = random.standard_normal((40, 24))[random.integers(0, 40, rows)] + 0.5 * random.standard_normal((rows, 24))
+    vectors = spark.createDataFrame(list(enumerate(matrix.tolist())), "vec_id long, embedding array<double>")
+    found = {}
+    for row in neighbour_search.nearest(vectors, vectors.where("vec_id % 100 = 0"), 10).collect():
+        found.setdefault(row.query_id, set()).add(row.vec_id)
+    assert len(found) == rows // 100 and {len(near) for near in found.values()} == {10}
+    true = 0
+    for query, near in found.items():
+        distances = ((matrix - matrix[query]) ** 2).sum(axis=1)
+        distances[query] = np.inf
+        true += len(near & set(np.argsort(distances)[:10].tolist()))
+    assert true >= 0.9 * 10 * len(found)
+
+
 def test_archives_round_trip(spark, scratch):
     pages = [(3, "http://a.example/", "<p>one</p>"), (1, None, "<p>one</p>"), (2, "http://b.example/", None), (4, "x", ""), (5, "y", "é" * 5000)]
     frame = spark.createDataFrame(pages, "page_id long, url string, html string")
