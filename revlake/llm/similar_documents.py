@@ -5,6 +5,10 @@ several of them, so a document that shares too few with all others is alone.  Wh
 left falls into small candidate groups, and within each an inverted index is searched
 for documents that share enough shingles (T-occurrence): short lists are merged, long
 ones only probed for the candidates that the short ones leave (DivideSkip).
+
+A large candidate group is dealt to blocks twice, at random, and each block is searched
+by itself.  That joins near copies, however many, into one connected group, within which
+no further link matters; only what is left outside still meets all blocks.
 """
 
 from __future__ import annotations
@@ -21,7 +25,7 @@ from revlake.llm.buffers import binary_array, blocks, byte_view
 from revlake.llm.components import components
 from revlake.llm.word_arrays import fingerprints, mixed, word_spans
 
-#: Documents of a candidate group that are searched together; larger groups go pair of blocks by pair.
+#: Documents of a candidate group that are searched together; larger groups are dealt to several blocks.
 BLOCK = 128
 #: Shingles looked at beyond the fewest needed: hundredths of all, and at least so many.
 EXTRA, LEAST_EXTRA = 12, 8
@@ -66,10 +70,11 @@ def must_share(size: np.ndarray, percent: int) -> np.ndarray:
     return np.minimum(np.maximum(EXTRA * size // 100, LEAST_EXTRA), size - allowed_misses(size, percent))
 
 
-def similar_pairs(sets: list[np.ndarray], queries: range, others: range, percent: int) -> list[tuple[int, int]]:
+def similar_pairs(sets: list[np.ndarray], queries: range, others: range, percent: int, group: np.ndarray) -> list[tuple[int, int]]:
     """Pairs of similar sets that connect all similar ones among ``queries`` and ``others``.
 
-    A pair whose sets are connected already is not looked at again.
+    A pair whose sets are connected already is not looked at; ``group`` numbers the
+    connected group of each set, and is changed with every link.
     """
     sizes = np.fromiter(map(len, sets), np.int64, len(sets))
     owner = np.repeat(np.arange(others.start, others.stop), sizes[others.start : others.stop])
@@ -77,7 +82,6 @@ def similar_pairs(sets: list[np.ndarray], queries: range, others: range, percent
     order = np.argsort(every, kind="stable")
     shingles, heads = np.unique(every[order], return_index=True)
     owner, bounds = owner[order], np.append(heads, len(every))
-    group = np.arange(len(sets))  # the connected group of each set
     links = []
     for query in queries:
         own = sets[query]
@@ -149,11 +153,12 @@ def _search(percent: int):
             sets = [np.frombuffer(row[2], np.uint64) for row in held]
             first = sum(row[0] == held[0][0] for row in held)
             alone = first == len(held)
-            pairs = similar_pairs(sets, range(len(held)) if alone else range(first), range(len(held)) if alone else range(first, len(held)), percent)
+            group = np.unique([row[3] for row in held], return_inverse=True)[1]
+            pairs = similar_pairs(sets, range(len(held)) if alone else range(first), range(len(held)) if alone else range(first, len(held)), percent, group)
             return pa.RecordBatch.from_arrays([pa.array([held[i][1] for i, _ in pairs], pa.int64()), pa.array([held[j][1] for _, j in pairs], pa.int64())], ["a", "b"])
 
         for batch in batches:
-            columns = [batch.column(name).to_pylist() for name in ("candidates", "low", "high", "block", "node", "shingles")]
+            columns = [batch.column(name).to_pylist() for name in ("candidates", "low", "high", "block", "node", "shingles", "component")]
             for candidates, low, high, *row in zip(*columns, strict=True):
                 if (candidates, low, high) != key and held:
                     yield found()
@@ -166,6 +171,42 @@ def _search(percent: int):
     return run
 
 
+def _links(dealt: DataFrame, percent: int) -> DataFrame:
+    """Links between the documents of each pair of blocks ``low`` and ``high``, written to the shared folder."""
+    path = storage.fresh_dir(dealt.sparkSession, "similar-links")
+    rows = dealt.select("candidates", "low", "high", "block", "node", "component", "shingles")
+    rows.repartition("candidates", "low", "high").sortWithinPartitions("candidates", "low", "high").mapInArrow(_search(percent), "a long, b long").write.parquet(path)
+    return dealt.sparkSession.read.parquet(path)
+
+
+def _alone(sets: DataFrame, deal: int) -> DataFrame:
+    """Every document in one block of its candidate group, drawn anew for each ``deal``."""
+    block = F.pmod(F.xxhash64("node", F.lit(deal)), F.ceil(F.col("members") / BLOCK))
+    return sets.withColumn("component", F.col("node")).withColumn("block", block).withColumn("low", block).withColumn("high", block)
+
+
+def _left_over(sets: DataFrame, groups: DataFrame) -> DataFrame:
+    """Pairs of blocks that ``groups`` leave open in each candidate group.
+
+    Documents outside a candidate group's largest connected group lie in its first blocks and
+    meet all blocks; those inside lie in the others and only meet the first ones.
+    """
+    placed = sets.select("node", "candidates").distinct().join(groups, "node", "left").select("node", "candidates", F.coalesce("component", "node").alias("component"))
+    sizes = placed.groupBy("candidates", "component").agg(F.count("*").alias("n"))
+    largest = sizes.groupBy("candidates").agg(F.max(F.struct("n", "component")).alias("most"), F.sum("n").alias("all")).where("all > most.n")
+    outer, inner = F.ceil((F.col("all") - F.col("most.n")) / BLOCK), F.ceil(F.col("most.n") / BLOCK)
+    placed = placed.join(largest.select("candidates", F.col("most.component").alias("main"), outer.alias("outer"), inner.alias("inner")), "candidates")
+    inside, drawn = F.col("component") == F.col("main"), F.xxhash64("node")
+    placed = placed.select(
+        "node",
+        "component",
+        F.when(inside, F.col("outer") + F.pmod(drawn, "inner")).otherwise(F.pmod(drawn, "outer")).alias("block"),
+        F.when(inside, F.col("outer")).otherwise(F.col("outer") + F.col("inner")).alias("meets"),
+    )
+    dealt = sets.join(placed, "node").withColumn("other", F.explode(F.sequence(F.lit(0).cast("long"), F.col("meets") - 1)))
+    return dealt.withColumn("low", F.least("block", "other")).withColumn("high", F.greatest("block", "other"))
+
+
 def similar_groups(documents: DataFrame, words: int = 5, percent: int = 80, key: str = "doc_id", text: str = "text") -> DataFrame:
     """Columns ``key``, ``n_shingles`` and ``component_id``, the smallest key that links lead to.
 
@@ -194,11 +235,15 @@ def similar_groups(documents: DataFrame, words: int = 5, percent: int = 80, key:
 
     members = candidates.groupBy("candidates").agg(F.count("*").alias("members"))
     heads = sketches.groupBy("node").agg(F.min("key").alias("key")).join(candidates.join(members, "candidates"), "node")
+    sets_path = storage.fresh_dir(spark, "candidate-sets")
     sets = rows.join(heads, "key").select("node", "candidates", "members", "text").mapInArrow(_sets(words), "node long, candidates long, members long, shingles binary")
-    count = F.ceil(F.col("members") / BLOCK)
-    dealt = sets.withColumn("block", F.pmod(F.xxhash64("node"), count)).withColumn("other", F.explode(F.sequence(F.lit(0).cast("long"), count - 1)))
-    dealt = dealt.select("candidates", F.least("block", "other").alias("low"), F.greatest("block", "other").alias("high"), "block", "node", "shingles")
-    links = dealt.repartition("candidates", "low", "high").sortWithinPartitions("candidates", "low", "high").mapInArrow(_search(percent), "a long, b long")
+    sets.write.parquet(sets_path)
+    sets = spark.read.parquet(sets_path)
+    links = _links(_alone(sets, 0), percent)
+    large = sets.where(F.col("members") > BLOCK)
+    if not large.isEmpty():
+        links = links.union(_links(_alone(large, 1), percent))
+        links = links.union(_links(_left_over(large, components(links)), percent))
     groups = components(links)
 
     first = sketches.where("node IS NOT NULL").join(groups, "node", "left").select("node", "key", F.coalesce("component", "node").alias("component"))
