@@ -410,6 +410,27 @@ SELECT product_id, r.n AS recent_reviews, e.n AS earlier_reviews, {_share("r.s",
   {_share("e.s", "e.n")} AS earlier_avg_rating, {_share("(r.s * e.n - e.s * r.n)", "(r.n * e.n)")} AS rating_change
 FROM r JOIN e USING (product_id)"""
 
+PRODUCT_COMPLAINT_SPIKES = f"""WITH {_CLASSIFIED},
+c AS (SELECT product_id, review_date, keyword_theme FROM silver WHERE sentiment_label = 'negative'),
+near AS (SELECT DISTINCT product_id, CAST(review_date + CAST(i AS INTEGER) AS DATE) AS day FROM c CROSS JOIN range(7) t(i)),
+sums AS (
+  SELECT near.product_id, day, count(*) FILTER (WHERE review_date >= day - 6) AS week, count(*) FILTER (WHERE review_date < day - 6) AS before
+  FROM near JOIN c ON c.product_id = near.product_id AND review_date BETWEEN day - 34 AND day WHERE day <= DATE '2025-01-01' GROUP BY 1, 2
+),
+alarming AS (
+  SELECT product_id, day, day - CAST(row_number() OVER (PARTITION BY product_id ORDER BY day) AS INTEGER) AS run
+  FROM sums WHERE week >= 3 AND week >= 3 * before / 4.0
+),
+runs AS (SELECT product_id, min(day) AS first_day, max(day) AS last_day FROM alarming GROUP BY product_id, run),
+themes AS (
+  SELECT product_id, first_day, last_day, keyword_theme, count(*) AS n
+  FROM runs JOIN c USING (product_id) WHERE review_date BETWEEN first_day - 6 AND last_day GROUP BY ALL
+)
+SELECT product_id, first_day, last_day, CAST(sum(n) AS BIGINT) AS complaints,
+  first(keyword_theme ORDER BY n DESC, list_position(['delivery', 'packaging', 'product_quality', 'durability', 'price',
+    'customer_service', 'usability', 'defects', 'other'], keyword_theme)) AS keyword_theme
+FROM themes GROUP BY 1, 2, 3"""
+
 REVIEWER_BURST_ACTIVITY = f"""WITH {_CLASSIFIED.replace("FROM review_feed", "FROM (FROM review_feed UNION ALL BY NAME FROM marketplace_feed)")}
 SELECT user_id, product_id, review_date, count(*) AS reviews, {_exact_mean("star_rating")} AS avg_rating
 FROM silver GROUP BY 1, 2, 3 HAVING count(*) >= 3"""
@@ -455,6 +476,7 @@ FROM dated"""
 BY_JOB = {
     "review_version_history": REVIEW_VERSION_HISTORY,
     "product_rating_change": PRODUCT_RATING_CHANGE,
+    "product_complaint_spikes": PRODUCT_COMPLAINT_SPIKES,
     "reviewer_burst_activity": REVIEWER_BURST_ACTIVITY,
     "complaint_terms": COMPLAINT_TERMS,
     "undated_review_replay": UNDATED_REVIEW_REPLAY,

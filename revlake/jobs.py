@@ -354,6 +354,11 @@ def reviewer_burst_activity(spark: SparkSession, data_dir: str) -> DataFrame:
     return history.reviewer_bursts(silver_and_quarantine(classified_reviews(feed, lexicon(spark, data_dir), REPLAY_RUN), REPLAY_RUN)[0])
 
 
+def product_complaint_spikes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """When a product suddenly drew far more negative reviews than usual, and what about: bad batches."""
+    return complaints.complaint_spikes(_silver(spark, data_dir), REPLAY_RUN.as_of)
+
+
 def theme_sentence_sentiment(spark: SparkSession, data_dir: str) -> DataFrame:
     """Sentiment per category and theme, from the sentences that mention the theme."""
     return complaints.theme_sentence_sentiment(_silver(spark, data_dir), lexicon(spark, data_dir))

@@ -2,12 +2,14 @@
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from revlake.functions.measures import count_where, double_mean, round_ratio
 from revlake.functions.sentiment import NEGATIVE, Lexicon, LexiconTable, tokens, with_sentiment
-from revlake.functions.themes import DEFAULT_THEMES, mentioned_themes
+from revlake.functions.themes import DEFAULT_THEMES, OTHER_THEME, mentioned_themes
 
 #: A sentence is a longest run of other characters than these.
 SENTENCE = "[^.!?]+"
@@ -51,3 +53,25 @@ def complaint_terms(silver: DataFrame, known_terms: DataFrame, top: int = 20, le
     order = Window.partitionBy("category").orderBy(F.desc("lift"), F.desc("negative_reviews"), "term")
     ranked = counts.withColumn("lift", lift).withColumn("place", F.row_number().over(order)).where(F.col("place") <= top)
     return ranked.select("category", "term", "negative_reviews", "other_reviews", "lift")
+
+
+def complaint_spikes(silver: DataFrame, as_of: dt.date, fewest: int = 3, factor: int = 3) -> DataFrame:
+    """Runs of days on which a product drew far more negative reviews than usual, and their main theme.
+
+    A day is alarming if the week that it ends holds at least ``fewest`` complaints and at
+    least ``factor`` times the weekly average of the four weeks before.  Reviews are counted
+    by day first, so a product with very many of them still is a short list of days.
+    """
+    themes = silver.where(F.col("sentiment_label") == NEGATIVE).groupBy("product_id", F.col("review_date").alias("day"), "keyword_theme").agg(F.count("*").alias("n"))
+    # Only days up to a week after a complaint can be alarming.
+    after = themes.groupBy("product_id", "day").agg(F.sum("n").alias("n")).select("product_id", "day", "n", F.explode(F.sequence(F.lit(0), F.lit(6))).alias("later"))
+    days = after.groupBy("product_id", F.date_add("day", F.col("later")).alias("day")).agg(F.sum(F.when(F.col("later") == 0, F.col("n")).otherwise(0)).alias("n"))
+    days = days.where(F.col("day") <= F.lit(as_of)).withColumn("number", F.unix_date("day"))
+    in_order = Window.partitionBy("product_id").orderBy("number")
+    week, before = F.sum("n").over(in_order.rangeBetween(-6, 0)), F.coalesce(F.sum("n").over(in_order.rangeBetween(-34, -7)), F.lit(0))
+    alarming = days.withColumn("week", week).withColumn("before", before).where((F.col("week") >= fewest) & (4 * F.col("week") >= factor * F.col("before")))
+    runs = alarming.withColumn("run", F.col("number") - F.row_number().over(in_order)).groupBy("product_id", "run").agg(F.min("day").alias("first_day"), F.max("day").alias("last_day"))
+    covered = runs.select("product_id", "first_day", "last_day", F.explode(F.sequence(F.date_sub("first_day", 6), F.col("last_day"))).alias("day"))
+    counts = covered.join(themes, ["product_id", "day"]).groupBy("product_id", "first_day", "last_day", "keyword_theme").agg(F.sum("n").alias("n"))
+    place = F.array_position(F.array(*(F.lit(theme) for theme, _ in DEFAULT_THEMES), F.lit(OTHER_THEME)), F.col("keyword_theme"))
+    return counts.groupBy("product_id", "first_day", "last_day").agg(F.sum("n").alias("complaints"), F.max_by("keyword_theme", F.struct("n", -place)).alias("keyword_theme"))

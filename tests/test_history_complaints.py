@@ -70,3 +70,19 @@ def test_large_lexicons_are_joined(spark):
     large = spark.range(6000).select(F.concat(F.lit("w"), "id").alias("term"), F.lit("word").alias("role"), F.lit(1).alias("polarity"), F.lit(None).cast("int").alias("factor"))
     assert isinstance(lexicon_of(large), LexiconTable)
     assert lexicon_of(spark.createDataFrame(TERMS, "term string, role string, polarity int, factor int")) == LEXICON
+
+
+def test_spikes_are_runs_of_alarming_days(spark):
+    day = lambda n: dt.date(2024, 1, 1) + dt.timedelta(n)
+    rows = [("a", day(n), "price") for n in (40, 41, 42)] + [("a", day(42), "delivery")] * 3  # sudden
+    rows += [("b", day(n), "other") for n in range(0, 60, 2)]  # usual all the time, but new at first
+    rows += [("c", day(n), "other") for n in (0, 9)]  # too few
+    rows += [("d", dt.date(2025, 1, 1), "usability")] * 3  # days to come do not count
+    silver = spark.createDataFrame([(*row, "negative") for row in rows] + [("c", day(3), "other", "positive")] * 5, "product_id string, review_date date, keyword_theme string, sentiment_label string")
+    found = {(r.product_id, r.first_day): (r.last_day, r.complaints, r.keyword_theme) for r in complaints.complaint_spikes(silver, dt.date(2025, 1, 1)).collect()}
+    assert found == {
+        ("a", day(42)): (day(48), 6, "delivery"),
+        ("b", day(4)): (day(14), 8, "other"),
+        ("b", day(16)): (day(16), 4, "other"),
+        ("d", dt.date(2025, 1, 1)): (dt.date(2025, 1, 1), 3, "usability"),
+    }
