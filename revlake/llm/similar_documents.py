@@ -2,7 +2,9 @@
 
 A first pass keeps each document's least shingles by hash: similar documents must share
 several of them, so a document that shares too few with all others is alone.  What is
-left falls into small candidate groups, and within each an inverted index is searched
+left falls into candidate groups.  In a large table chance phrases chain many of these
+together, so a large one is parted again: only documents whose sketches agree too stay
+in one group.  Within each group an inverted index is searched
 for documents that share enough shingles (T-occurrence): short lists are merged, long
 ones only probed for the candidates that the short ones leave (DivideSkip).
 
@@ -29,6 +31,10 @@ from revlake.llm.word_arrays import fingerprints, mixed, word_spans
 BLOCK = 128
 #: Shingles looked at beyond the fewest needed: hundredths of all, and at least so many.
 EXTRA, LEAST_EXTRA = 12, 8
+#: Bits of a sketch, and standard errors by which two similar documents' sketches may differ more than expected.
+SKETCH_BITS, SLACK = 512, 6.5
+#: Documents with one rare shingle of which every pair is compared; more are searched from neighbour to neighbour.
+FEW = 12
 
 
 def shingle_sets(texts: pa.Array, words: int) -> list[np.ndarray]:
@@ -142,6 +148,105 @@ def _sets(words: int):
     return run
 
 
+def sketch(own: np.ndarray) -> np.ndarray:
+    """One bit of the least shingle in each of ``SKETCH_BITS`` equal ranges, packed; 0 where there is none."""
+    bits = np.zeros(SKETCH_BITS, np.uint8)
+    ranges = (own >> np.uint64(64 - SKETCH_BITS.bit_length() + 1)).astype(np.int64)
+    first = np.flatnonzero(np.diff(ranges, prepend=-1))
+    bits[ranges[first]] = own[first] & np.uint64(1)
+    return np.packbits(bits)
+
+
+def most_different(size: np.ndarray, percent: int) -> np.ndarray:
+    """Bits in which the sketches of two similar documents may differ, the smaller one having ``size`` shingles.
+
+    A bit differs only where a shingle does, which bounds small documents for certain.  For
+    large ones the bound is statistical and fails less than once in a billion pairs.
+    """
+    expected = SKETCH_BITS * (100 - percent) / 200
+    return np.minimum(size * (100 - percent) // percent, int(expected + SLACK * np.sqrt(expected)))
+
+
+def _sketched(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        sets = [np.frombuffer(own.as_buffer(), np.uint64) for own in batch.column("shingles")]
+        bits = pa.array([sketch(own).tobytes() for own in sets], pa.binary())
+        yield pa.RecordBatch.from_arrays([batch.column("node"), pa.array(list(map(len, sets)), pa.int64()), bits], ["node", "size", "sketch"])
+
+
+def close_pairs(shingle: np.ndarray, size: np.ndarray, bits: np.ndarray, percent: int) -> tuple[np.ndarray, np.ndarray]:
+    """Places of documents that share a shingle and may be similar by size and sketch; ``shingle`` is in order.
+
+    The pairs connect all such documents, but are not all of them.
+    """
+
+    def close(a: np.ndarray, b: np.ndarray) -> np.ndarray:
+        least, most = np.minimum(size[a], size[b]), np.maximum(size[a], size[b])
+        return (100 * least >= percent * most) & (np.bitwise_count(bits[a] ^ bits[b]).sum(axis=1) <= most_different(least, percent))
+
+    bounds = np.flatnonzero(np.diff(shingle)) + 1
+    starts, ends = np.append(0, bounds), np.append(bounds, len(shingle))
+    end_of = np.repeat(np.where(ends - starts <= FEW, ends, 0), ends - starts)
+    found = []
+    for step in range(1, FEW):
+        a = np.flatnonzero(np.arange(len(shingle)) + step < end_of)
+        a = a[close(a, a + step)]
+        found.append((a, a + step))
+    for start, end in zip(starts[ends - starts > FEW].tolist(), ends[ends - starts > FEW].tolist(), strict=True):
+        left, reached = np.arange(start, end), []
+        while len(left):
+            if reached:
+                one = reached.pop()
+            else:
+                one, left = int(left[0]), left[1:]
+            near = close(np.full(len(left), one), left)
+            found.append((np.full(int(near.sum()), one), left[near]))
+            reached.extend(left[near].tolist())
+            left = left[~near]
+    return np.concatenate([a for a, _ in found]), np.concatenate([b for _, b in found])
+
+
+def _close(percent: int):
+    """Pairs of nodes that share a shingle and may be similar; the rows of one shingle follow each other."""
+
+    def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        def found(rows: pa.Table) -> pa.RecordBatch:
+            node, shingle, size = (rows.column(name).to_numpy() for name in ("node", "shingle", "size"))
+            bits = np.frombuffer(b"".join(rows.column("sketch").to_pylist()), np.uint64).reshape(len(node), -1)
+            a, b = close_pairs(shingle, size, bits, percent)
+            pairs = np.unique(np.stack([node[a], node[b]]), axis=1)
+            return pa.RecordBatch.from_arrays([pa.array(pairs[0]), pa.array(pairs[1])], ["a", "b"])
+
+        held: list[pa.RecordBatch] = []
+        for batch in batches:
+            if not batch.num_rows:
+                continue
+            shingle = batch.column("shingle").to_numpy()
+            last = int(np.searchsorted(shingle, shingle[-1]))  # the last shingle may go on in the next batch
+            if held and (last or held[-1].column("shingle")[-1].as_py() != shingle[0]):
+                yield found(pa.Table.from_batches([*held, batch.slice(0, last)]))
+                held = []
+            elif last:
+                yield found(pa.Table.from_batches([batch.slice(0, last)]))
+            held.append(batch.slice(last))
+        if held:
+            yield found(pa.Table.from_batches(held))
+
+    return run
+
+
+def _parted(large: DataFrame, rare: DataFrame, percent: int) -> DataFrame:
+    """The sets of large candidate groups in new groups, of documents that sketches show to be close; others are left out."""
+    spark = large.sparkSession
+    sketches = large.select("node", "shingles").mapInArrow(_sketched, "node long, size long, sketch binary")
+    held = rare.join(sketches, "node").select("node", "shingle", "size", "sketch").repartition("shingle").sortWithinPartitions("shingle")
+    groups = components(held.mapInArrow(_close(percent), "a long, b long")).withColumnRenamed("component", "candidates")
+    members = groups.groupBy("candidates").agg(F.count("*").alias("members"))
+    path = storage.fresh_dir(spark, "parted-sets")
+    large.select("node", "shingles").join(groups.join(members, "candidates"), "node").select("node", "candidates", "members", "shingles").write.parquet(path)
+    return spark.read.parquet(path)
+
+
 def _search(percent: int):
     """Links within each run of rows of one task key; a key's rows are at most two blocks."""
 
@@ -239,8 +344,12 @@ def similar_groups(documents: DataFrame, words: int = 5, percent: int = 80, key:
     sets = rows.join(heads, "key").select("node", "candidates", "members", "text").mapInArrow(_sets(words), "node long, candidates long, members long, shingles binary")
     sets.write.parquet(sets_path)
     sets = spark.read.parquet(sets_path)
-    links = _links(_alone(sets, 0), percent)
     large = sets.where(F.col("members") > BLOCK)
+    if not large.isEmpty():
+        large = _parted(large, rare, percent)
+        sets = sets.where(F.col("members") <= BLOCK).unionByName(large)
+        large = large.where(F.col("members") > BLOCK)
+    links = _links(_alone(sets, 0), percent)
     if not large.isEmpty():
         links = links.union(_links(_alone(large, 1), percent))
         links = links.union(_links(_left_over(large, components(links)), percent))
