@@ -24,3 +24,8 @@ def test_scan_prunes_columns(spark):
 def test_scoring_fold_runs_once_in_silver(spark):
     plan = jobs.silver_reviews(spark, data_dir("sf0.001"))._jdf.queryExecution().optimizedPlan().toString()
     assert plan.count("aggregate(regexp_extract_all") == 1
+
+
+def test_no_table_with_a_row_per_review_is_sent_whole_to_every_task(spark):
+    for name in ("silver_reviews", "superseded_review_copies", "near_duplicate_reviews"):
+        assert "BroadcastHashJoin" not in executed(getattr(jobs, name)(spark, data_dir("sf0.001"))), name
