@@ -114,3 +114,10 @@ def test_only_files_with_old_rows_are_written_anew(spark, scratch):
     assert len(before & set(tables.files()["numbers"])) == 3
     assert sorted(r.id for r in tables.read("numbers").collect()) == [*range(3), *range(4, 40), 100]
     assert TableVersions(spark, scratch, at=0).read("numbers").count() == 40
+
+
+def test_a_small_table_has_one_file_for_each_folder(spark, scratch):
+    rows = spark.range(0, 400, numPartitions=8).selectExpr("id", "id % 5 AS month")
+    tables = TableVersions(spark, scratch)
+    files = tables.write("rows", rows, ("month",))
+    assert len(files) == 5 and tables.read_files(files).exceptAll(rows).isEmpty()
