@@ -165,3 +165,12 @@ def test_gate_queries_fail_on_nulls_and_imbalance(spark):
     twice = spark.createDataFrame([("a", None), ("a", None)], "review_id string, rejection_reason string")
     with pytest.raises(Exception, match="exactly one"):
         rules.fail_on_imbalance(rules.reconciliation(twice)).collect()
+
+
+def test_latest_copies_are_named_by_short_digests(spark):
+    rows = [("k" * 200, "a"), ("k" * 200, "b"), (None, "c")]
+    df = dedup.with_row_ref(spark.createDataFrame(rows, "review_id string, review_title string"))
+    best = [row[0] for row in dedup.best_copies(df, rank_cols=["review_title"]).collect()]
+    assert sorted(len(copy.key) for copy in best if copy) == [16] and best.count(None) == 1
+    marked = dedup.mark_latest(df, rank_cols=["review_title"]).collect()
+    assert {row.review_title: row.is_latest for row in marked} == {"a": False, "b": True, "c": False}
