@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from revlake import storage
 from revlake.llm import packing, repeated_text, secret_scan, similar_documents, toxicity
 from revlake.llm.jobs import END_OF_DOCUMENT, table, tokenizer_file
+from revlake.operators.key_marks import parted
 
 
 def reject_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -28,10 +29,11 @@ def keep_one_of_similar(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Da
     path = storage.fresh_dir(spark, "similar-groups")
     similar_documents.similar_groups(docs.where("doc_id IS NOT NULL"), words=5, percent=80).write.parquet(path)
     groups = spark.read.parquet(path)
-    kept = docs.join(groups.where("doc_id != component_id").select("doc_id"), "doc_id", "left_anti").select(*docs.columns)
-    repeated = groups.groupBy("doc_id").count().where("count > 1").select("doc_id")
-    once = kept.join(repeated, "doc_id", "left_semi").dropDuplicates(["doc_id"])
-    return kept.join(repeated, "doc_id", "left_anti").select(*docs.columns).unionByName(once.select(*docs.columns))
+    of_id = groups.groupBy("doc_id").agg(F.count("*").alias("rows"), F.max(F.col("doc_id") != F.col("component_id")).alias("alike"))
+    concerned = of_id.where("alike OR rows > 1")
+    listed, kept = parted(docs, concerned, ["doc_id"])
+    once = listed.join(concerned.where("NOT alike"), "doc_id", "left_semi").dropDuplicates(["doc_id"])
+    return kept.unionByName(listed.join(concerned, "doc_id", "left_anti").select(*docs.columns)).unionByName(once.select(*docs.columns))
 
 
 def drop_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

@@ -24,6 +24,7 @@ from revlake import storage
 from revlake.llm.buffers import binary_array, blocks, byte_view
 from revlake.llm.suffix_array import suffix_array
 from revlake.llm.word_arrays import mixed
+from revlake.operators.key_marks import having, parted
 
 #: Bytes of the k-grams that decide where a string is compared.
 GRAM = 28
@@ -262,8 +263,11 @@ def remove_repeated(documents: DataFrame, length: int = 100, key: str = "doc_id"
     rows = documents.select(F.coalesce(F.col(key).cast("long"), F.lit(nobody)).alias("node"), F.col(key).alias("key"), F.col(text).alias("text"), F.struct(F.lit(0).alias("_"), *carry).alias("carried"))
     found = rows.where(F.col("node") != nobody).select("node", "text").mapInArrow(_stretch_rows(length), "gram long, print long, node long, start int, shape int")
     shared = found.groupBy("gram").agg(F.count("*").alias("n"), F.max(F.col("shape") % 2).alias("twice")).where("n > 1 OR twice = 1").select("gram")
+    shared_path = storage.fresh_dir(spark, "shared-grams")
+    shared.write.parquet(shared_path)
+    shared = spark.read.parquet(shared_path)
     path = storage.fresh_dir(spark, "repeated-stretches")
-    found.join(shared, "gram").write.parquet(path)
+    having(found, shared, ["gram"]).write.parquet(path)
     repeats = spark.read.parquet(path)
 
     firsts = repeats.groupBy("gram", "print").agg(F.min(F.struct("node", "start", "shape")).alias("first"))
@@ -272,7 +276,10 @@ def remove_repeated(documents: DataFrame, length: int = 100, key: str = "doc_id"
     several = firsts.groupBy("gram").agg(F.count("*").alias("n"), F.max(F.col("first.shape") % 2).alias("twice"), (F.sum(F.floor(F.col("first.shape") / 2)) > CROWDED_BYTES).alias("crowded"))
     several = several.where("n > 1 OR twice = 1").select("gram", "crowded")
     wanted = firsts.join(several, "gram").groupBy("first.node").agg(F.collect_list(F.struct("gram", "first.start", "first.shape", "crowded")).alias("wanted"))
-    held = rows.join(wanted, "node").select("node", "text", "wanted")
+    wanted_path = storage.fresh_dir(spark, "wanted-stretches")
+    wanted.write.parquet(wanted_path)
+    wanted = spark.read.parquet(wanted_path)
+    held = parted(rows, wanted, ["node"])[0].join(wanted, "node").select("node", "text", "wanted")
     pieces = held.mapInArrow(_cut_stretches, "gram long, node long, start int, bytes binary")
     tasks = int(spark.conf.get("spark.sql.shuffle.partitions"))  # few bytes may be long work, so small parts stay apart
     compared = pieces.repartition(tasks, "gram").sortWithinPartitions("gram").mapInArrow(_compare(length), "node long, begin int, end int")
@@ -281,10 +288,16 @@ def remove_repeated(documents: DataFrame, length: int = 100, key: str = "doc_id"
     again = strings.join(earliest, ["gram", "print"]).where("node != first.node OR start != first.start")
     single = again.select("node", F.col("start").alias("begin"), (F.col("start") + length).alias("end"))
     removed = copies.union(compared).union(single).groupBy("node").agg(F.collect_list(F.struct("begin", "end")).alias("removed"))
+    removed_path = storage.fresh_dir(spark, "removed-ranges")
+    removed.write.parquet(removed_path)
+    removed = spark.read.parquet(removed_path)
+    cut, whole = parted(rows, removed, ["node"])
+    columns = ("key", "text", "removed", "carried")
     kind, carried = (rows.schema[name].dataType.simpleString() for name in ("key", "carried"))
     return (
-        rows.join(removed, "node", "left")
-        .select("key", "text", "removed", "carried")
+        cut.join(removed, "node", "left")
+        .select(*columns)
+        .unionByName(whole.withColumn("removed", F.lit(None).cast(removed.schema["removed"].dataType)).select(*columns))
         .mapInArrow(_keep, f"key {kind}, carried {carried}, n_bytes long, n_removed long, n_spans long, kept binary")
         .withColumnRenamed("key", key)
     )

@@ -19,13 +19,14 @@ from collections.abc import Iterable, Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from revlake import storage
 from revlake.llm.buffers import binary_array, blocks, byte_view
 from revlake.llm.components import components
 from revlake.llm.word_arrays import fingerprints, mixed, word_spans
+from revlake.operators.key_marks import parted
 
 #: Documents of a candidate group that are searched together; larger groups are dealt to several blocks.
 BLOCK = 128
@@ -328,8 +329,9 @@ def similar_groups(documents: DataFrame, words: int = 5, percent: int = 80, key:
     # Shingles among the least ones of two different sets, and the sets that share enough of them.
     held = sketches.select("node", "fewest", F.explode("least").alias("shingle"))
     mark = F.shiftright("node", 32).cast("int")
-    shared = held.groupBy("shingle").agg(F.min(mark).alias("low"), F.max(mark).alias("high"), F.count("*").alias("n")).where("low != high").select("shingle", "n")
-    common = held.join(shared, "shingle").groupBy("node", "fewest").agg(F.collect_set(F.struct("n", "shingle")).alias("common"))
+    same = Window.partitionBy("shingle")  # one shuffle for the counts and the rows that they choose
+    shared = held.select("*", F.min(mark).over(same).alias("low"), F.max(mark).over(same).alias("high"), F.count("*").over(same).alias("n")).where("low != high")
+    common = shared.groupBy("node", "fewest").agg(F.collect_set(F.struct("n", "shingle")).alias("common"))
     fewest = F.col("fewest").cast("int")
     rare = common.where(F.size("common") >= fewest).select("node", F.explode(F.slice(F.array_sort("common"), F.lit(1), F.size("common") - fewest + 1)).alias("x"))
     rare_path = storage.fresh_dir(spark, "rare-shingles")
@@ -341,7 +343,10 @@ def similar_groups(documents: DataFrame, words: int = 5, percent: int = 80, key:
     members = candidates.groupBy("candidates").agg(F.count("*").alias("members"))
     heads = sketches.groupBy("node").agg(F.min("key").alias("key")).join(candidates.join(members, "candidates"), "node")
     sets_path = storage.fresh_dir(spark, "candidate-sets")
-    sets = rows.join(heads, "key").select("node", "candidates", "members", "text").mapInArrow(_sets(words), "node long, candidates long, members long, shingles binary")
+    heads_path = storage.fresh_dir(spark, "candidate-documents")
+    heads.write.parquet(heads_path)
+    heads = spark.read.parquet(heads_path)
+    sets = parted(rows, heads, ["key"])[0].join(heads, "key").select("node", "candidates", "members", "text").mapInArrow(_sets(words), "node long, candidates long, members long, shingles binary")
     sets.write.parquet(sets_path)
     sets = spark.read.parquet(sets_path)
     large = sets.where(F.col("members") > BLOCK)
