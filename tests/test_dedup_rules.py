@@ -174,3 +174,15 @@ def test_latest_copies_are_named_by_short_digests(spark):
     assert sorted(len(copy.key) for copy in best if copy) == [16] and best.count(None) == 1
     marked = dedup.mark_latest(df, rank_cols=["review_title"]).collect()
     assert {row.review_title: row.is_latest for row in marked} == {"a": False, "b": True, "c": False}
+
+
+def test_only_reviews_with_several_copies_are_ranked(spark, monkeypatch):
+    rows = spark.range(2000).select(
+        F.when(F.col("id") == 7, None).otherwise(F.when(F.col("id") < 20, "again").otherwise(F.col("id").cast("string"))).alias("review_id"),
+        F.col("id").cast("int").alias("star_rating"),
+    )
+    ranked, best_copies = [], dedup.best_copies
+    monkeypatch.setattr(dedup, "best_copies", lambda df, *how: ranked.append(df) or best_copies(df, *how))
+    latest = dedup.mark_latest(dedup.with_row_ref(rows, from_files=False), rank_cols=["star_rating"]).where("is_latest").collect()
+    assert sorted(row.star_rating for row in latest) == list(range(19, 2000))
+    assert 19 <= ranked[0].count() < 100
