@@ -173,3 +173,22 @@ def test_a_stopped_commit_changes_nothing_until_it_is_repeated(spark, scratch, m
     batch_silver = jobs.silver_reviews(spark, folder)
     assert store.silver().exceptAll(batch_silver).count() == 0 and batch_silver.exceptAll(store.silver()).count() == 0
     assert store.quarantine().count() + store.silver().count() == 1000
+
+
+def test_a_commit_leaves_stored_files_as_they_are(spark, scratch):
+    folder = data_dir("sf0.001")
+    feed = jobs.review_feed(spark, folder)
+    lex = jobs.lexicon(spark, folder)
+    store = incremental.FeedStore(spark, scratch)
+    incremental.merge_commit(store, 0, feed, lex, REPLAY_RUN)
+    before, silver = store.tables.files(), store.silver().collect()
+    # The same few rows land twice more, so their stored copies are judged again each time.
+    few = feed.filter(F.col("drop_file") == feed.agg(F.min("drop_file")).first()[0])
+    for commit in (1, 2):
+        again = few.withColumn("_row_ref", F.col("_row_ref").withField("f", F.lit(f"made-up file {commit}")))
+        incremental.merge_commit(store, commit, again, lex, REPLAY_RUN)
+    after = store.tables.files()
+    assert all(set(files) <= set(after[name]) for name, files in before.items())
+    assert store.tables.read("reviews").count() <= 1000 + 4 * few.count()
+    assert sorted(store.silver().collect()) == sorted(silver)
+    assert store.quarantine().count() + store.silver().count() == 1000 + 2 * few.count()
